@@ -1,0 +1,85 @@
+"""Capture rules: a pattern whose groups fill a label template.
+
+Several extractors name a part by matching a pattern and writing some of its
+groups into a fixed label.  A rule is data (:class:`Capture`); :func:`render`
+turns it into Spark expressions over ``regexp_extract``.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Java regular expressions with Unicode classes, so \b, \d, \s and \w read text
+# the way Python's str patterns do.
+FLAGS = "(?U)"
+
+
+@dataclass(frozen=True)
+class Capture:
+    """A pattern and the label it produces.
+
+    ``template`` holds ``{n}`` group references.  With ``alt_group`` set, the
+    ``alt_template`` is used instead when that group did not take part in the
+    match, or, with ``alt_equals``, when the group equals that text, or, with
+    ``alt_below``, when the group's leading number is below that value.
+    ``requires`` names text that must occur in the input for the rule to apply;
+    ``drop`` is text removed from the whole match before it fills ``{0}``;
+    ``squeeze`` removes spaces from the finished label.
+    """
+
+    pattern: str
+    template: str
+    alt_group: int | None = None
+    alt_template: str | None = None
+    alt_equals: str | None = None
+    alt_below: int | None = None
+    requires: str | None = None
+    drop: str | None = None
+    squeeze: bool = False
+
+
+def group(text: Column, pattern: str, idx: int) -> Column:
+    """Group ``idx`` of the first match of ``pattern`` ('' when absent)."""
+    return F.regexp_extract(text, FLAGS + pattern, idx)
+
+
+def applies(text: Column, rule: Capture) -> Column:
+    hit = text.rlike(FLAGS + rule.pattern)
+    if rule.requires:
+        hit = hit & (F.instr(text, rule.requires) > 0)
+    return hit
+
+
+def render(text: Column, rule: Capture) -> Column:
+    """The label a matching capture rule produces."""
+
+    def fill(template: str) -> Column:
+        parts: list[Column] = []
+        for piece in re.split(r"(\{\d+\})", template):
+            if not piece:
+                continue
+            if re.fullmatch(r"\{\d+\}", piece):
+                idx = int(piece[1:-1])
+                value = group(text, rule.pattern, idx)
+                if idx == 0 and rule.drop:
+                    value = F.replace(value, F.lit(rule.drop), F.lit(""))
+                parts.append(value)
+            else:
+                parts.append(F.lit(piece))
+        out = F.concat(*parts) if len(parts) > 1 else parts[0]
+        return F.replace(out, F.lit(" "), F.lit("")) if rule.squeeze else out
+
+    if rule.alt_group is None:
+        return fill(rule.template)
+    value = group(text, rule.pattern, rule.alt_group)
+    if rule.alt_equals is not None:
+        use_alt = value == F.lit(rule.alt_equals)
+    elif rule.alt_below is not None:
+        use_alt = F.regexp_extract(value, r"\d+", 0).try_cast("decimal(38,0)") < F.lit(rule.alt_below)
+    else:
+        use_alt = value == F.lit("")
+    return F.when(use_alt, fill(rule.alt_template or "")).otherwise(fill(rule.template))
