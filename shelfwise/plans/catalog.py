@@ -19,8 +19,9 @@ import json
 from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -312,16 +313,21 @@ LEDGER_SCHEMA_NO_ID = schemas.T.StructType([
 
 def crawl_key(c: Column) -> Column:
     """Partition value naming a crawl time."""
-    return F.date_format(c, "yyyyMMdd'T'HHmmss")
+    return F.date_format(c, "yyyyMMdd'T'HHmmssSSSSSS")
+
+
+def _utc(value):
+    """A driver-side timestamp value (naive values are local time, as collected) in UTC."""
+    return value.astimezone(timezone.utc)
 
 
 def _crawl_text(value) -> str:
-    return value.strftime("%Y%m%dT%H%M%S")
+    return _utc(value).strftime("%Y%m%dT%H%M%S%f")
 
 
 def _run_at_text(value) -> str:
     """ISO text of a driver-side timestamp value (UTC)."""
-    return value.strftime("%Y-%m-%dT%H:%M:%S") + "Z" if hasattr(value, "strftime") else str(value)
+    return _utc(value).strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z" if hasattr(value, "strftime") else str(value)
 
 
 # ---------------------------------------------------------------- jobs
@@ -358,32 +364,149 @@ def F_time(spark: SparkSession, run_at: str):
 
 
 def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
-                   input_name: str = "products_raw", crawls: Sequence | None = None) -> list[RunResult]:
-    """Run the merge once per crawl time in ascending order over all raw observations.
-
-    All crawl snapshots are keyed and enriched in one pass and written once;
-    each run then reads its own partition.  Runs already in the ledger are
-    skipped, so a restarted replay continues where it stopped.
+                   input_name: str = "products_raw", crawls: Sequence | None = None,
+                   counts: dict | None = None) -> list[RunResult]:
+    """Run the merge once per crawl time in ascending order over the raw observations.
+
+    The snapshots of all crawls still to merge are keyed and enriched in one
+    pass and written as one partition per crawl; each run then reads its own
+    partition.  Runs already in the ledger are skipped, so a restarted replay
+    continues where it stopped.  ``counts`` may pass precomputed per-crawl
+    ``raw_counts`` rows keyed by crawl time.
     """
-    prepared = f"{store.root}/_snapshots"
-    if not path_exists(spark, f"{prepared}/_SUCCESS"):
-        snaps = crawl_snapshots(raw).withColumn("crawl", crawl_key(F.col("scraped_at")))
-        with interpreted_stages(spark):
-            enrich_listings(snaps).write.mode("overwrite").partitionBy("crawl").parquet(prepared)
-    counts = {r["scraped_at"]: r for r in raw_counts(raw.where(F.col("scraped_at").isNotNull())).collect()}
+    if counts is None:
+        counts = {r["scraped_at"]: r for r in raw_counts(raw.where(F.col("scraped_at").isNotNull())).collect()}
     wanted = sorted(counts) if crawls is None else sorted(c for c in crawls if c in counts)
     done = {_run_at_text(r["run_at"]) for r in store.committed()}
     last = store.last_run()
     last_text = _run_at_text(last["run_at"]) if last else None
+    pending = [c for c in wanted if _run_at_text(c) not in done and (last_text is None or _run_at_text(c) > last_text)]
+    if not pending:
+        return []
+    prepared = f"{store.root}/_snapshots"
+    missing = [c for c in pending if not path_exists(spark, f"{prepared}/crawl={_crawl_text(c)}")]
+    if missing:
+        rows = raw.where(F.col("scraped_at").isin(missing))
+        snaps = crawl_snapshots(rows).withColumn("crawl", crawl_key(F.col("scraped_at")))
+        with interpreted_stages(spark):
+            (enrich_listings(snaps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("crawl").parquet(prepared))
     results = []
-    snapshots = spark.read.parquet(prepared)
-    for crawl in wanted:
+    for crawl in pending:
         text = _run_at_text(crawl)
-        if text in done or (last_text is not None and text <= last_text):
-            continue
-        snap = snapshots.where(F.col("crawl") == _crawl_text(crawl)).drop("scraped_at", "crawl")
+        snap = spark.read.parquet(f"{prepared}/crawl={_crawl_text(crawl)}").drop("scraped_at")
         c = counts[crawl]
         results.append(store.apply(snap, text, c["rows_input"], c["rows_input"] - c["distinct_keys"], input_name,
                                    materialized=True))
-        last_text = text
     return results
+
+
+def run_classification(store: CatalogStore, run_id: int) -> DataFrame:
+    """The full outer join and change class a committed run merged with (kept with the run)."""
+    return store.spark.read.parquet(store.path("_stage", run_id) + "/classified")
+
+
+def ledger_counters(store: CatalogStore) -> DataFrame:
+    """One row per committed run: time, rows read and the six counters unpacked."""
+    payload = F.try_parse_json("stats_json")
+    return store.ledger().select(
+        "run_id", "run_at", "rows_input",
+        *[F.try_variant_get(payload, f"$.{k}", "bigint").alias(k) for k in schemas.RUN_COUNTERS])
+
+
+def versions_as_of(versions: DataFrame, at: str | Column) -> DataFrame:
+    """Versions valid at ``at``: valid_from <= at < valid_to (open end when null)."""
+    t = ts(at)
+    return versions.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+
+
+def multi_active_keys(versions: DataFrame) -> DataFrame:
+    """Keys with more than one open version; a sound catalogue gives none."""
+    return (versions.where(F.col("is_active") == 1).groupBy("product_hash")
+            .agg(F.count(F.lit(1)).alias("open_versions")).where(F.col("open_versions") > 1))
+
+
+def recent_history(history: DataFrame, n: int = 10) -> DataFrame:
+    """The last ``n`` archived versions by (valid_to, product_hash), shown oldest first."""
+    last = history.orderBy(F.col("valid_to").desc(), F.col("product_hash").desc()).limit(n)
+    # At most n rows remain, so numbering them in one partition is cheap.
+    pos = F.row_number().over(Window.orderBy("valid_to", "product_hash")).cast("int")
+    return last.select(pos.alias("position"), "product_hash", "product_name", "price_raw", "valid_from",
+                       "valid_to").orderBy("position")
+
+
+def product_history(versions: DataFrame, key: str | Column) -> DataFrame:
+    """Closed versions of one key, newest first, numbered from 1."""
+    k = key if isinstance(key, Column) else F.lit(key)
+    rows = versions.where((F.col("product_hash") == k) & (F.col("is_active") == 0))
+    pos = F.row_number().over(Window.partitionBy("product_hash").orderBy(F.col("valid_from").desc(),
+                                                                         F.col("raw_id").desc())).cast("int")
+    return rows.select(pos.alias("position"), "product_hash", "product_name", "price_raw", "valid_from",
+                       "valid_to").orderBy("position")
+
+
+def field_diff(classified: DataFrame, fields: Sequence[str] = ("product_name", "price_raw")) -> DataFrame:
+    """For keys open before and in the snapshot: one row per raw field whose value changed.
+
+    Titles compare trimmed and case-sensitive, other fields as text; nulls
+    equal only nulls.  Old and new values are returned as text, untrimmed.
+    """
+    both = classified.where(F.col("a").isNotNull() & F.col("s").isNotNull())
+    parts = []
+    for f in fields:
+        old, new = F.col(f"a.{f}").cast("string"), F.col(f"s.{f}").cast("string")
+        same = F.trim(old).eqNullSafe(F.trim(new)) if f == "product_name" else old.eqNullSafe(new)
+        parts.append(both.where(~same).select("product_hash", F.lit(f).alias("field"), old.alias("old_value"),
+                                              new.alias("new_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def apply_price_corrections(active: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Active versions with manual prices applied in place (no new version); ``corrected`` marks changed rows.
+
+    Per key the correction entered last wins, then the largest id; null prices
+    and keys matching no active row change nothing.
+    """
+    best = (corrections.where(F.col("price_raw").isNotNull())
+            .groupBy("product_hash")
+            .agg(F.max(F.struct("corrected_at", "correction_id", "price_raw")).alias("_c")))
+    joined = active.join(best, "product_hash", "left")
+    hit = F.col("_c").isNotNull()
+    price = F.when(hit, F.col("_c.price_raw")).otherwise(F.col("price_raw"))
+    return joined.withColumns({
+        "price_raw": price,
+        "price_in_millions": F.when(hit, C.price_in_millions(price)).otherwise(F.col("price_in_millions")),
+        "corrected": hit,
+    }).drop("_c")
+
+
+def correct_store_prices(store: CatalogStore, corrections: DataFrame, tag: str) -> DataFrame:
+    """Rewrite the newest active partition with corrected prices; returns the corrected rows.
+
+    The corrected table is written beside the run first, then the two folders
+    swap names, so readers never see a half-written partition.
+    """
+    spark = store.spark
+    last = store.last_run()
+    if last is None:
+        raise ValueError("the catalogue has no committed run to correct")
+    run_id = int(last["run_id"])
+    staged = f"{store.path('_stage', run_id)}/corrected-{tag}"
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        apply_price_corrections(store.active(), corrections).write.mode("overwrite").parquet(staged)
+        fresh = f"{store.path('_stage', run_id)}/active-{tag}"
+        spark.read.parquet(staged).select(*schemas.VERSION_COLUMNS).write.mode("overwrite").parquet(fresh)
+        _swap(spark, fresh, store.path("active", run_id), f"{store.path('_stage', run_id)}/replaced-{tag}")
+    return spark.read.parquet(staged)
+
+
+def _swap(spark: SparkSession, fresh: str, live: str, retired: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    live_p, fresh_p, retired_p = (jvm.org.apache.hadoop.fs.Path(p) for p in (live, fresh, retired))
+    fs = live_p.getFileSystem(conf)
+    if not fs.rename(live_p, retired_p) or not fs.rename(fresh_p, live_p):
+        raise RuntimeError(f"could not replace {live}")
