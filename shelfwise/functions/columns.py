@@ -145,3 +145,14 @@ def log_price(c: Column | str) -> Column:
     numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     result = F.when(kind == "STRING", as_string).when(numeric, as_number)
     return F.coalesce(result, F.lit(0).cast("bigint"))
+
+
+# ---------------------------------------------------------------- the same steps in DuckDB SQL
+# Fragments with a ``{c}`` placeholder for the column, used by the reference SQL
+# that tests state expected results with.
+
+SQL_CLEAN_TEXT = "trim(regexp_replace({c}, '" + WHITESPACE_RUN + "', ' ', 'g'))"
+SQL_IS_BLANK = "coalesce(" + SQL_CLEAN_TEXT + " = '', true)"
+SQL_DEDUPE_KEY = "coalesce(" + SQL_CLEAN_TEXT.replace("{c}", "lower({c})") + ", '')"
+SQL_PRODUCT_HASH = "sha256(regexp_replace(" + SQL_DEDUPE_KEY + ", '[^0-9a-zA-Z ]', '', 'g'))"
+SQL_PRICE_IN_MILLIONS = "(round_even(CAST({c} AS DOUBLE) / 1e6 * 1000.0, 0) / 1000.0)"

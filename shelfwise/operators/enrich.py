@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..rules.brand import BRANDS, brand_expr
-from ..rules.display import display_expr, normalized_display_text
+from ..rules.display import display_expr
 from ..rules.gpu import gpu_category_expr, gpu_expr
 from ..rules.memory import ram_expr, storage_expr
 from ..rules.processor import processor_category_expr, processor_expr
@@ -41,7 +41,7 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
     """Add brand, series, processor detail and category, GPU and category, RAM, storage and display.
 
     Texts that many rules read (upper- and lower-cased title, token text, the
-    maker, the normalised display text) are projected once first; Catalyst does
+    maker) are projected once first; Catalyst does
     not inline a costly expression that later columns use more than once, which
     keeps the rule expressions small enough to compile quickly.
     """
@@ -50,7 +50,6 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
         "_upper": F.upper(t),
         "_lower": F.lower(t),
         "_lenovo": lenovo_text(t),
-        "_display": normalized_display_text(t),
     }).withColumn("_maker", maker_expr(F.col("_lower")))
     upper = F.col("_upper")
     attrs = staged.withColumns({
@@ -60,9 +59,9 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
         "gpu": gpu_expr(t, upper),
         "ram": ram_expr(t, upper),
         "storage": storage_expr(t, upper),
-        "display": display_expr(t, F.col("_display")),
+        "display": display_expr(t),
     })
     return attrs.withColumns({
         "processor_category": processor_category_expr(F.col("processor_detail")),
         "gpu_category": gpu_category_expr(F.col("gpu")),
-    }).drop("_upper", "_lower", "_lenovo", "_display", "_maker")
+    }).drop("_upper", "_lower", "_lenovo", "_maker")

@@ -376,3 +376,105 @@ def top_combinations(view: DataFrame, k: int = 10) -> DataFrame:
         F.col("n").desc(), "combination").limit(k)
     pos = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("combination")))
     return top.select(pos.cast("int").alias("rank"), "*").withColumn("is_top", F.col("rank") == 1).orderBy("rank")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over the tables registered as views; the market view is a common table expression.
+
+def _over_view(body: str) -> str:
+    from ..plans.market import MARKET_VIEW_SQL
+    return f"WITH view AS ({MARKET_VIEW_SQL})\n{body}"
+
+
+FACET_FILTER_SQL = _over_view("""
+SELECT * FROM view WHERE brand IN ('Asus', 'Lenovo') AND price_in_millions BETWEEN 5.0 AND 15.0
+""")
+
+AVG_PRICE_BY_BRAND_SQL = _over_view("""
+SELECT brand, n, avg_price_millions,
+       CAST(row_number() OVER (ORDER BY avg_price_millions DESC, brand) AS INTEGER) AS rank
+FROM (SELECT brand, count(*) AS n, avg(price_in_millions) AS avg_price_millions FROM view GROUP BY brand)
+""")
+
+PRICE_BOX_STATS_SQL = _over_view("""
+SELECT brand, count(*) AS n, min(price_in_millions) AS min,
+       quantile_cont(price_in_millions, 0.25) AS q1, quantile_cont(price_in_millions, 0.5) AS median,
+       quantile_cont(price_in_millions, 0.75) AS q3, max(price_in_millions) AS max,
+       quantile_cont(price_in_millions, 0.75) - quantile_cont(price_in_millions, 0.25) AS iqr
+FROM view GROUP BY brand
+""")
+
+PRICE_OUTLIERS_SQL = _over_view("""
+, box AS (SELECT brand, quantile_cont(price_in_millions, 0.25) AS q1, quantile_cont(price_in_millions, 0.75) AS q3
+          FROM view GROUP BY brand)
+SELECT product_hash, brand, product_name, price_in_millions,
+       CASE WHEN price_in_millions < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM view JOIN box USING (brand)
+WHERE price_in_millions < q1 - 1.5 * (q3 - q1) OR price_in_millions > q3 + 1.5 * (q3 - q1)
+""")
+
+_BANDS = ", ".join(f"({i}, '{label}')" for i, label in enumerate(BAND_LABELS, start=1))
+
+PRICE_HISTOGRAM_SQL = _over_view(f"""
+, bands(band, label) AS (VALUES {_BANDS})
+, counted AS (
+  SELECT CAST(least(floor(price_in_millions / 5) + 1, 10) AS INTEGER) AS band, count(*) AS n
+  FROM view WHERE price_in_millions >= 0 AND price_in_millions <= 50 GROUP BY 1)
+SELECT CAST(band AS INTEGER) AS band, label, CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM bands LEFT JOIN counted USING (band)
+""")
+
+MODAL_PRICE_BAND_SQL = f"""
+SELECT * FROM ({PRICE_HISTOGRAM_SQL}) ORDER BY n DESC, band LIMIT 1
+"""
+
+AUTO_HISTOGRAM_SQL = _over_view("""
+, b0 AS (SELECT min(price_in_millions) AS lo0, max(price_in_millions) AS hi0 FROM view)
+, b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+               CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0)
+, bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 21) t(i))
+, counted AS (
+  SELECT CAST(least(floor((price_in_millions - lo) / ((hi - lo) / 20)) + 1, 20) AS INTEGER) AS bin, count(*) AS n
+  FROM view, b GROUP BY 1)
+SELECT bin, lo + (bin - 1) * ((hi - lo) / 20) AS lower, lo + bin * ((hi - lo) / 20) AS upper,
+       CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM bins CROSS JOIN b LEFT JOIN counted USING (bin)
+""")
+
+DESCRIBE_NUMERIC_SQL = _over_view("""
+, long AS (
+  SELECT 'price_raw' AS column_name, CAST(price_raw AS DOUBLE) AS v FROM view
+  UNION ALL SELECT 'price_in_millions', price_in_millions FROM view)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY column_name
+""")
+
+SORTED_LISTINGS_SQL = _over_view("""
+SELECT CAST(row_number() OVER (ORDER BY price_raw, product_hash) AS INTEGER) AS position,
+       product_hash, product_name, brand, price_raw
+FROM view ORDER BY price_raw, product_hash LIMIT 20
+""")
+
+PAGINATE_SQL = _over_view("""
+, numbered AS (SELECT row_number() OVER (ORDER BY price_raw, product_hash) AS row_number, * FROM view)
+, totals AS (SELECT count(*) AS total_rows, greatest(1, CAST(ceil(count(*) / 25.0) AS INTEGER)) AS total_pages
+             FROM view)
+, served AS (SELECT total_rows, total_pages, CASE WHEN 2 <= total_pages THEN 2 ELSE 1 END AS page FROM totals)
+SELECT CAST(row_number AS BIGINT) AS row_number, product_hash, product_name, price_raw,
+       CAST(page AS INTEGER) AS page, CAST(total_rows AS BIGINT) AS total_rows, CAST(total_pages AS INTEGER) AS total_pages
+FROM numbered, served
+WHERE row_number > (page - 1) * 25 AND row_number <= page * 25
+""")
+
+PRICE_BOUNDS_SQL = _over_view("""
+SELECT min(price_in_millions) AS min_price, max(price_in_millions) AS max_price,
+       CAST(floor(quantile_cont(price_in_millions, 0.8)) AS BIGINT) AS default_cap
+FROM view
+""")
+
+MARKET_KPIS_BRAND_SQL = _over_view("""
+SELECT count(*) AS n_products, avg(price_in_millions) AS mean_price_millions,
+       (SELECT brand FROM view GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 1) AS modal_brand
+FROM view
+""")

@@ -24,6 +24,9 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequ
     ``probs`` (in order).  Null values are ignored.  ``tie`` names a column that
     makes the order total when values repeat (any unique column).
     """
+    if not group:
+        q = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, tie)
+        return q.drop("_all")
     rows = df.where(F.col(value).isNotNull()).select(*group, value, *([tie] if tie else []))
     if tie is None:
         rows = rows.withColumn("_tie", F.monotonically_increasing_id())

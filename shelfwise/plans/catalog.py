@@ -510,3 +510,114 @@ def _swap(spark: SparkSession, fresh: str, live: str, retired: str) -> None:
     fs = live_p.getFileSystem(conf)
     if not fs.rename(live_p, retired_p) or not fs.rename(fresh_p, live_p):
         raise RuntimeError(f"could not replace {live}")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The replay stated declaratively: a key's version opens at a run where the key
+# is present and was absent from the previous run, or its trimmed title or
+# price differ from the previous run's row; it closes at the run after its
+# last consecutive unchanged presence.
+
+def _sql(fragment: str, c: str = "product_name") -> str:
+    return fragment.replace("{c}", c)
+
+
+_REPLAY_STEPS = f"""
+snap AS (
+  SELECT scraped_at AS run_at, raw_id, product_name, coalesce(price_raw, 0) AS price_raw, product_hash
+  FROM (SELECT *, {_sql(C.SQL_PRODUCT_HASH)} AS product_hash FROM products_raw
+        WHERE scraped_at IS NOT NULL AND NOT {_sql(C.SQL_IS_BLANK)})
+  QUALIFY row_number() OVER (PARTITION BY scraped_at, product_hash ORDER BY raw_id) = 1),
+runs AS (SELECT run_at, row_number() OVER (ORDER BY run_at) AS rn FROM (SELECT DISTINCT run_at FROM snap)),
+s AS (SELECT snap.*, runs.rn FROM snap JOIN runs USING (run_at)),
+cmp AS (
+  SELECT cur.*, prev.rn IS NOT NULL AS had_prev,
+         (prev.rn IS NULL OR trim(cur.product_name) IS DISTINCT FROM trim(prev.product_name)
+          OR cur.price_raw IS DISTINCT FROM prev.price_raw) AS opens
+  FROM s cur LEFT JOIN s prev ON prev.product_hash = cur.product_hash AND prev.rn = cur.rn - 1),
+ver AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY product_hash ORDER BY rn) AS vid FROM cmp),
+spans AS (SELECT product_hash, vid, min(rn) AS first_rn, max(rn) AS last_rn FROM ver GROUP BY ALL),
+versions AS (
+  SELECT sp.product_hash, f.run_at AS valid_from, nx.run_at AS valid_to,
+         CASE WHEN nx.run_at IS NULL THEN 1 ELSE 0 END AS is_active,
+         f.product_name, f.price_raw, f.raw_id, sp.first_rn, sp.last_rn
+  FROM spans sp JOIN ver f ON f.product_hash = sp.product_hash AND f.rn = sp.first_rn
+  LEFT JOIN runs nx ON nx.rn = sp.last_rn + 1),
+open_at AS (  -- the version open after run rn, for every key present in rn
+  SELECT v.product_hash, s.rn, v.product_name AS v_name, v.price_raw AS v_price
+  FROM versions v JOIN s ON s.product_hash = v.product_hash AND s.rn BETWEEN v.first_rn AND v.last_rn),
+classes AS (
+  SELECT c.*, runs.run_at FROM (
+    SELECT coalesce(cur.product_hash, old.product_hash) AS product_hash, coalesce(cur.rn, old.rn + 1) AS rn,
+           CASE WHEN old.product_hash IS NULL THEN 'new'
+                WHEN cur.product_hash IS NULL THEN 'discontinued'
+                WHEN trim(cur.product_name) IS DISTINCT FROM trim(old.v_name) THEN 'attribute_update'
+                WHEN cur.price_raw IS DISTINCT FROM old.v_price THEN 'price_update'
+                ELSE 'unchanged' END AS change_class,
+           old.v_price AS old_price_raw, cur.price_raw AS new_price_raw,
+           old.v_name AS old_name, cur.product_name AS new_name
+    FROM s cur FULL OUTER JOIN open_at old ON old.product_hash = cur.product_hash AND old.rn = cur.rn - 1) c
+  JOIN runs USING (rn))
+"""
+
+CATALOG_HISTORY_REPLAY_SQL = f"""
+WITH {_REPLAY_STEPS}
+SELECT product_hash, valid_from, valid_to, CAST(is_active AS INTEGER) AS is_active, product_name, price_raw, raw_id
+FROM versions
+"""
+
+CLASSIFY_CHANGES_SQL = f"""
+WITH {_REPLAY_STEPS}
+SELECT product_hash, change_class, old_price_raw, new_price_raw, old_name, new_name
+FROM classes WHERE rn = (SELECT max(rn) FROM runs)
+"""
+
+CHANGE_EVENTS_SQL = f"""
+WITH {_REPLAY_STEPS}
+SELECT run_at, product_hash, change_class AS change_type, old_price_raw, new_price_raw, old_name, new_name
+FROM classes WHERE change_class <> 'unchanged'
+"""
+
+RUN_COUNTERS_SQL = f"""
+WITH {_REPLAY_STEPS},
+counted AS (
+  SELECT scraped_at AS run_at, count(*) AS rows_input,
+         count(*) - count(DISTINCT {_sql(C.SQL_PRODUCT_HASH)}) AS duplicates_in_raw
+  FROM products_raw WHERE scraped_at IS NOT NULL GROUP BY 1)
+SELECT run_at, rows_input, duplicates_in_raw,
+       count(*) FILTER (WHERE change_class = 'new') AS new_products,
+       count(*) FILTER (WHERE change_class = 'price_update') AS price_updates,
+       count(*) FILTER (WHERE change_class = 'attribute_update') AS attribute_updates,
+       count(*) FILTER (WHERE change_class = 'discontinued') AS discontinued,
+       count(*) FILTER (WHERE change_class = 'unchanged') AS unchanged
+FROM counted JOIN classes USING (run_at) GROUP BY run_at, rows_input, duplicates_in_raw
+"""
+
+CATALOG_AS_OF_SQL = f"""
+WITH {_REPLAY_STEPS}
+SELECT product_hash, product_name, price_raw, valid_from, valid_to FROM versions
+WHERE valid_from <= TIMESTAMPTZ '2025-10-04 00:00:00+00' AND (valid_to IS NULL OR TIMESTAMPTZ '2025-10-04 00:00:00+00' < valid_to)
+"""
+
+RECENT_HISTORY_SQL = f"""
+WITH {_REPLAY_STEPS},
+last AS (SELECT * FROM versions WHERE is_active = 0 ORDER BY valid_to DESC, product_hash DESC LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY valid_to, product_hash) AS INTEGER) AS position,
+       product_hash, product_name, price_raw, valid_from, valid_to FROM last
+"""
+
+PRODUCT_HISTORY_SQL = f"""
+WITH {_REPLAY_STEPS},
+top AS (SELECT {_sql(C.SQL_PRODUCT_HASH)} AS k FROM (
+          SELECT product_name FROM products_raw WHERE product_name IS NOT NULL
+          GROUP BY product_name ORDER BY count(*) DESC, product_name LIMIT 1))
+SELECT CAST(row_number() OVER (ORDER BY valid_from DESC) AS INTEGER) AS position,
+       product_hash, product_name, price_raw, valid_from, valid_to
+FROM versions WHERE is_active = 0 AND product_hash = (SELECT k FROM top)
+"""
+
+MULTI_ACTIVE_KEYS_SQL = f"""
+WITH {_REPLAY_STEPS}
+SELECT product_hash, count(*) AS open_versions FROM versions WHERE is_active = 1
+GROUP BY product_hash HAVING count(*) > 1
+"""

@@ -29,3 +29,12 @@ def brand_expr(title: Column, brands: Sequence[str] = BRANDS) -> Column:
     for brand in brands:
         expr = expr.when(title.rlike(r"(?iU)\b" + re.escape(brand) + r"\b"), F.lit(brand))
     return expr.otherwise(F.lit(OTHER))
+
+
+def brand_sql(column: str = "product_name", brands: Sequence[str] = BRANDS) -> str:
+    """The same rule as a DuckDB ``CASE`` expression (word boundaries are ASCII there)."""
+    ws = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    parts = [f"WHEN regexp_matches({column}, '(?i)\\bLegion{ws}*\\d') THEN 'Lenovo'"]
+    for brand in brands:
+        parts.append(f"WHEN regexp_matches({column}, '(?i)\\b{re.escape(brand)}\\b') THEN '{brand}'")
+    return "CASE " + " ".join(parts) + f" ELSE '{OTHER}' END"

@@ -87,3 +87,19 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts for ``path``.
+
+    A directory is streamed file by file as it grows.  A single file is turned
+    into a glob matching just that file (its last character as a one-letter
+    class), since the file source requires a directory or a glob.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(conf)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
