@@ -36,14 +36,14 @@ def enrich_brand(df: DataFrame, title: str = "product_name", brands: Sequence[st
     return df.withColumn("brand", brand_expr(F.col(title), brands))
 
 
-def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS,
-                    with_bare_amd_number: bool = False) -> DataFrame:
-    """Add brand, series, processor detail and category, GPU and category, RAM, storage and display.
+def title_attributes(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS,
+                     with_bare_amd_number: bool = False) -> DataFrame:
+    """Add the nine attributes to every row, evaluating the rules on each row's title.
 
-    Texts that many rules read (upper- and lower-cased title, token text, the
-    maker) are projected once first; Catalyst does
-    not inline a costly expression that later columns use more than once, which
-    keeps the rule expressions small enough to compile quickly.
+    Texts that many rules read (upper- and lower-cased title, Lenovo line text,
+    the maker) are projected once first; Catalyst does not inline a costly
+    expression that later columns use more than once, which keeps the rule
+    expressions small enough to compile quickly.
     """
     t = F.col(title)
     staged = df.withColumns({
@@ -65,3 +65,25 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
         "processor_category": processor_category_expr(F.col("processor_detail")),
         "gpu_category": gpu_category_expr(F.col("gpu")),
     }).drop("_upper", "_lower", "_lenovo", "_maker")
+
+
+def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS,
+                    with_bare_amd_number: bool = False) -> DataFrame:
+    """Add brand, series, processor detail and category, GPU and category, RAM, storage and display.
+
+    The attributes depend on the title alone, so the rules run once per
+    distinct title (a partial aggregation, combined map-side even when one
+    title repeats across a large share of the rows) and the result is joined
+    back on the title.  Adaptive execution splits a join partition that a hot
+    title makes large; the title side holds one row per title.
+    """
+    titles = df.select(F.col(title).alias("_title")).distinct()
+    attrs = title_attributes(titles, "_title", brands, with_bare_amd_number)
+    names = [c for c in ATTRIBUTE_ORDER]
+    joined = df.join(attrs, df[title].eqNullSafe(attrs["_title"]), "left")
+    return joined.select(*[df[c] for c in df.columns], *[attrs[c] for c in names])
+
+
+# Attribute columns in the order enrichment adds them.
+ATTRIBUTE_ORDER = ["brand", "series", "processor_detail", "gpu", "ram", "storage", "display",
+                   "processor_category", "gpu_category"]

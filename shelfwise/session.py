@@ -14,6 +14,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Optional subfolder of the checkpoint folder that this session's jobs commit work to.
+WORK_KEY = "spark.shelfwise.workDir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfwise",
@@ -45,7 +47,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only if unset."""
+    """Return the shared checkpoint folder, creating a private one only when none is named (local runs)."""
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -55,14 +57,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def use_work_subfolder(spark: SparkSession, name: str) -> str:
+    """Keep this session's committed work in ``name`` under the checkpoint folder (a clean slate)."""
+    folder = f"{ensure_checkpoint_dir(spark)}/{name.strip('/')}"
+    spark.conf.set(WORK_KEY, folder)
     return folder
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for committed intermediate tables."""
-    root = ensure_checkpoint_dir(spark)
+    root = spark.conf.get(WORK_KEY, None) or ensure_checkpoint_dir(spark)
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 

@@ -30,7 +30,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype(str)
         elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(9)
+            out[c] = s.map(lambda x: x if pd.isna(x) else float(f"{x:.10g}"))
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.astype(object)
         elif pd.api.types.is_integer_dtype(s):
