@@ -621,3 +621,15 @@ WITH {_REPLAY_STEPS}
 SELECT product_hash, count(*) AS open_versions FROM versions WHERE is_active = 1
 GROUP BY product_hash HAVING count(*) > 1
 """
+
+ATTRIBUTE_DIFF_SQL = f"""
+WITH {_REPLAY_STEPS},
+both_sides AS (
+  SELECT c.product_hash, c.old_name, c.new_name, c.old_price_raw, c.new_price_raw
+  FROM classes c WHERE c.rn = (SELECT max(rn) FROM runs) AND c.change_class NOT IN ('new', 'discontinued'))
+SELECT product_hash, 'product_name' AS field, old_name AS old_value, new_name AS new_value FROM both_sides
+WHERE trim(old_name) IS DISTINCT FROM trim(new_name)
+UNION ALL
+SELECT product_hash, 'price_raw', CAST(old_price_raw AS VARCHAR), CAST(new_price_raw AS VARCHAR) FROM both_sides
+WHERE CAST(old_price_raw AS VARCHAR) IS DISTINCT FROM CAST(new_price_raw AS VARCHAR)
+"""
