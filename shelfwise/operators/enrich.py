@@ -32,6 +32,12 @@ SENTINELS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``spark.sql.shuffle.partitions`` tasks for CPU-heavy row work."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n)
+
+
 def enrich_brand(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS) -> DataFrame:
     return df.withColumn("brand", brand_expr(F.col(title), brands))
 
@@ -75,9 +81,12 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
     distinct title (a partial aggregation, combined map-side even when one
     title repeats across a large share of the rows) and the result is joined
     back on the title.  Adaptive execution splits a join partition that a hot
-    title makes large; the title side holds one row per title.
+    title makes large; the title side holds one row per title.  The distinct
+    titles are spread over the shuffle partitions before the rules run, since
+    adaptive coalescing would otherwise pack this small but CPU-heavy table into
+    a few tasks.
     """
-    titles = df.select(F.col(title).alias("_title")).distinct()
+    titles = spread(df.select(F.col(title).alias("_title")).distinct())
     attrs = title_attributes(titles, "_title", brands, with_bare_amd_number)
     names = [c for c in ATTRIBUTE_ORDER]
     joined = df.join(attrs, df[title].eqNullSafe(attrs["_title"]), "left")

@@ -47,8 +47,7 @@ def test_vanish_and_return_and_restart(spark, tmp_path):
     assert catalog.replay_history(spark, raw, store) == []
     dell = store.versions().where(F.col("product_name") == "Dell Vostro 3430").orderBy("valid_from").collect()
     assert [(v.valid_from, v.valid_to, v.is_active) for v in dell] == [(t[0], t[1], 0), (t[2], None, 1)]
-    kinds = [r.change_type for r in store.changes().where(F.col("product_name").isNull() | True)
-             .orderBy("run_id", "id").collect()]
+    kinds = [r.change_type for r in store.changes().orderBy("run_id", "id").collect()]
     assert kinds.count("discontinued") == 2 and kinds.count("new") == 3
 
 
