@@ -66,34 +66,57 @@ def with_product_hash(df: DataFrame, title: str = "product_name") -> DataFrame:
     return df.withColumn("product_hash", C.product_hash(title))
 
 
+def keyed_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column],
+                 payload: Sequence[str]) -> DataFrame:
+    """One row per ``group`` and product key: the first non-blank row by ``order``, and the key's row count.
+
+    Every input row is counted in ``key_rows``, blank titles included (they share
+    the empty-title key), so one pass yields both the snapshot and the run's
+    input counters.  ``blank`` marks a group whose titles are all blank; such a
+    group gives no listing.
+    """
+    keyed = with_product_hash(rows).withColumn("_blank", C.is_blank("product_name"))
+    ordered = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    best = F.min(F.struct(F.col("_blank").alias("blank"), *ordered, *[F.col(p) for p in payload])).alias("_best")
+    agg = keyed.groupBy(*group, "product_hash").agg(best, F.count(F.lit(1)).alias("key_rows"))
+    return agg.select(*group, "product_hash", *[F.col(f"_best.{p}").alias(p) for p in payload],
+                      F.col("_best.blank").alias("blank"), "key_rows")
+
+
+def latest_keyed(raw: DataFrame, run_at: Column) -> DataFrame:
+    """:func:`keyed_groups` of the newest row per key (latest scraped_at, then smallest raw_id)."""
+    rows = coerce_types(conform_schema(raw, run_at), run_at)
+    newest_first = F.lit(0) - F.unix_micros("scraped_at")
+    picked = keyed_groups(rows, [], [newest_first, F.col("raw_id")],
+                          ["raw_id", "product_name", "price_raw", "scraped_at"])
+    return picked.withColumn("price_in_millions", C.price_in_millions("price_raw"))
+
+
 def latest_per_key(raw: DataFrame, run_at: Column) -> DataFrame:
     """Newest observation per product key, with the key and the price in millions.
 
     Null ``scraped_at`` becomes ``run_at`` and null price 0; titles that are blank
     after whitespace collapse are dropped.  Ties on time go to the smallest raw_id.
     """
-    rows = coerce_types(conform_schema(raw, run_at), run_at).where(~C.is_blank("product_name"))
-    rows = with_product_hash(rows)
-    newest_first = F.lit(0) - F.unix_micros("scraped_at")
-    picked = _pick_first(rows, ["product_hash"], [newest_first, F.col("raw_id")],
-                         ["raw_id", "product_name", "price_raw", "scraped_at"])
-    return picked.withColumn("price_in_millions", C.price_in_millions("price_raw")).select(
+    return latest_keyed(raw, run_at).where(~F.col("blank")).select(
         "product_hash", "raw_id", "product_name", "price_raw", "price_in_millions", "scraped_at")
 
 
+def crawl_keyed(raw: DataFrame) -> DataFrame:
+    """:func:`keyed_groups` per crawl: each crawl's first row (smallest raw_id) per key, null prices as 0."""
+    rows = raw.where(F.col("scraped_at").isNotNull()).select(
+        "raw_id", "product_name", F.coalesce("price_raw", F.lit(0)).cast("bigint").alias("price_raw"), "scraped_at")
+    return keyed_groups(rows, ["scraped_at"], [F.col("raw_id")], ["raw_id", "product_name", "price_raw"]).withColumn(
+        "price_in_millions", C.price_in_millions("price_raw"))
+
+
 def crawl_snapshots(raw: DataFrame) -> DataFrame:
     """One row per (crawl, product key): the crawl's row with the smallest raw_id.
 
     Rows without a crawl time and blank titles are left out; null prices become 0.
     All crawls are keyed in one pass over the raw table.
     """
-    rows = (raw.where(F.col("scraped_at").isNotNull() & ~C.is_blank("product_name"))
-            .select("raw_id", "product_name", F.coalesce("price_raw", F.lit(0)).cast("bigint").alias("price_raw"),
-                    "scraped_at"))
-    rows = with_product_hash(rows)
-    return _pick_first(rows, ["scraped_at", "product_hash"], [F.col("raw_id")],
-                       ["raw_id", "product_name", "price_raw"]).withColumn(
-        "price_in_millions", C.price_in_millions("price_raw"))
+    return crawl_keyed(raw).where(~F.col("blank")).drop("blank", "key_rows")
 
 
 def dedup_first_seen(listings: DataFrame, group: Sequence[str], order: Sequence[str],

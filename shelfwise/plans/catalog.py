@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
-from ..operators.dedup import assign_ids, coerce_types, conform_schema, crawl_snapshots, latest_per_key
+from ..operators.dedup import assign_ids, coerce_types, conform_schema, crawl_keyed, latest_keyed
 from ..operators.enrich import enrich_listings
 from ..session import path_exists
 
@@ -62,9 +62,11 @@ def interpreted_stages(spark: SparkSession):
 # ---------------------------------------------------------------- snapshots
 
 
-def prepare_snapshot(raw: DataFrame, run_at: str | Column) -> DataFrame:
-    """One row per product key (latest observation), enriched."""
-    return enrich_listings(latest_per_key(raw, ts(run_at)).drop("scraped_at"))
+def input_counters(keyed: DataFrame) -> DataFrame:
+    """rows_input and distinct_keys from keyed groups (per crawl when a ``scraped_at`` column is present)."""
+    group = ["scraped_at"] if "scraped_at" in keyed.columns else []
+    return keyed.groupBy(*group).agg(F.sum("key_rows").cast("bigint").alias("rows_input"),
+                                     F.count(F.lit(1)).alias("distinct_keys"))
 
 
 def open_versions(snapshot: DataFrame, run_at: str | Column) -> DataFrame:
@@ -347,15 +349,20 @@ def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, ru
     The name and price columns must exist.  A run time already committed in the
     store's ledger is not merged again.
     """
-    conformed = coerce_types(conform_schema(raw, ts(run_at)), ts(run_at))
+    conform_schema(raw, ts(run_at))  # fails early without a name or price column
     last = store.last_run()
     if last is not None and _run_at_text(last["run_at"]) >= _run_at_text(F_time(spark, run_at)):
         return RunResult("ok", int(last["run_id"]), run_at, int(last["rows_input"]),
                          json.loads(last["stats_json"]), skipped=True)
-    totals = conformed.select(C.product_hash("product_name").alias("h")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).collect()[0]
-    snapshot = prepare_snapshot(conformed, run_at)
-    return store.apply(snapshot, run_at, totals["n"], totals["n"] - totals["k"], input_name, allow_empty)
+    # One pass over the raw rows gives both the snapshot and the run's counters.
+    keyed_path = f"{store.root}/_keyed/{_crawl_text(F_time(spark, run_at))}"
+    latest_keyed(raw, ts(run_at)).drop("scraped_at").write.mode("overwrite").parquet(keyed_path)
+    keyed = spark.read.parquet(keyed_path)
+    totals = input_counters(keyed).collect()[0]
+    rows_input = int(totals["rows_input"] or 0)
+    snapshot = enrich_listings(keyed.where(~F.col("blank")).drop("blank", "key_rows"))
+    return store.apply(snapshot, run_at, rows_input, rows_input - int(totals["distinct_keys"]), input_name,
+                       allow_empty)
 
 
 def F_time(spark: SparkSession, run_at: str):
@@ -368,33 +375,40 @@ def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
                    counts: dict | None = None) -> list[RunResult]:
     """Run the merge once per crawl time in ascending order over the raw observations.
 
-    The snapshots of all crawls still to merge are keyed and enriched in one
-    pass and written as one partition per crawl; each run then reads its own
-    partition.  Runs already in the ledger are skipped, so a restarted replay
-    continues where it stopped.  ``counts`` may pass precomputed per-crawl
-    ``raw_counts`` rows keyed by crawl time.
+    The snapshots of all crawls still to merge are keyed (with their input
+    counters) and enriched in one pass over the raw rows and written as one
+    partition per crawl; each run then reads its own partition.  Runs already
+    in the ledger are skipped, so a restarted replay continues where it
+    stopped.  ``crawls`` limits the runs to those crawl times; ``counts`` may
+    pass per-crawl rows_input and distinct_keys already known to the caller.
     """
-    if counts is None:
-        counts = {r["scraped_at"]: r for r in raw_counts(raw.where(F.col("scraped_at").isNotNull())).collect()}
-    wanted = sorted(counts) if crawls is None else sorted(c for c in crawls if c in counts)
+    if crawls is None:
+        # One value per crawl: a small list, read from a single pruned column.
+        crawls = [r[0] for r in raw.where(F.col("scraped_at").isNotNull()).select("scraped_at").distinct().collect()]
     done = {_run_at_text(r["run_at"]) for r in store.committed()}
     last = store.last_run()
     last_text = _run_at_text(last["run_at"]) if last else None
-    pending = [c for c in wanted if _run_at_text(c) not in done and (last_text is None or _run_at_text(c) > last_text)]
+    pending = sorted(c for c in crawls
+                     if _run_at_text(c) not in done and (last_text is None or _run_at_text(c) > last_text))
     if not pending:
         return []
     prepared = f"{store.root}/_snapshots"
     missing = [c for c in pending if not path_exists(spark, f"{prepared}/crawl={_crawl_text(c)}")]
     if missing:
-        rows = raw.where(F.col("scraped_at").isin(missing))
-        snaps = crawl_snapshots(rows).withColumn("crawl", crawl_key(F.col("scraped_at")))
+        keyed = crawl_keyed(raw.where(F.col("scraped_at").isin(missing))).withColumn(
+            "crawl", crawl_key(F.col("scraped_at")))
         with interpreted_stages(spark):
-            (enrich_listings(snaps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (enrich_listings(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("crawl").parquet(prepared))
+    if counts is None:
+        tags = [_crawl_text(c) for c in pending]
+        parts = spark.read.parquet(prepared).where(F.col("crawl").isin(tags))
+        counts = {r["scraped_at"]: r for r in input_counters(parts).collect()}
     results = []
     for crawl in pending:
         text = _run_at_text(crawl)
-        snap = spark.read.parquet(f"{prepared}/crawl={_crawl_text(crawl)}").drop("scraped_at")
+        part = spark.read.parquet(f"{prepared}/crawl={_crawl_text(crawl)}")
+        snap = part.where(~F.col("blank")).drop("scraped_at", "blank", "key_rows")
         c = counts[crawl]
         results.append(store.apply(snap, text, c["rows_input"], c["rows_input"] - c["distinct_keys"], input_name,
                                    materialized=True))
