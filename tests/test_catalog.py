@@ -72,3 +72,12 @@ def test_correct_prices_updates_in_place(spark, small):
     fixed = jobs.correct_prices(spark, small)
     assert fixed.where("corrected").count() >= 1
     assert fixed.count() == jobs.catalog_refresh(spark, small).count()
+
+
+def test_key_set_operations(spark):
+    from shelfwise.plans.catalog import discontinued_products, key_difference, new_products
+    active = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "product_hash string, v int")
+    snap = spark.createDataFrame([("b", 9), ("c", 8)], "product_hash string, v int")
+    assert [r.product_hash for r in new_products(snap, active).collect()] == ["c"]
+    assert [r.product_hash for r in discontinued_products(active, snap).collect()] == ["a"]
+    assert [r.product_hash for r in key_difference(active, snap).collect()] == ["a"]
