@@ -69,9 +69,10 @@ def replayed_catalog(spark: SparkSession, root: str) -> catalog.CatalogStore:
     return store
 
 
-def enriched_view(spark: SparkSession, root: str, run_at: str = RUN_AT) -> DataFrame:
-    """The market view with all nine attributes, read from the committed refresh."""
-    return market.market_view(refreshed_catalog(spark, root, run_at).active())
+def enriched_view(spark: SparkSession, root: str, columns: list[str] | None = None,
+                  run_at: str = RUN_AT) -> DataFrame:
+    """The market view read from the committed refresh, with ``columns`` (default: all) besides its own."""
+    return market.market_view(refreshed_catalog(spark, root, run_at).active(), columns)
 
 
 # ---------------------------------------------------------------- raw profiles
@@ -299,15 +300,15 @@ def change_log_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changes_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return changes.changes_enriched(_changes(spark, root), enriched_view(spark, root))
+    return changes.changes_enriched(_changes(spark, root), enriched_view(spark, root, []))
 
 
 def new_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return changes.new_arrivals(_changes(spark, root), _runs(spark, root), enriched_view(spark, root))
+    return changes.new_arrivals(_changes(spark, root), _runs(spark, root), enriched_view(spark, root, []))
 
 
 def price_watch(spark: SparkSession, root: str) -> DataFrame:
-    return changes.price_watch(_changes(spark, root), _runs(spark, root), enriched_view(spark, root))
+    return changes.price_watch(_changes(spark, root), _runs(spark, root), enriched_view(spark, root, []))
 
 
 def run_ledger_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -326,15 +327,15 @@ def latest_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_view(spark: SparkSession, root: str) -> DataFrame:
-    return enriched_view(spark, root).select(*VIEW_COLUMNS)
+    return enriched_view(spark, root, []).select(*VIEW_COLUMNS)
 
 
 def facet_filter(spark: SparkSession, root: str) -> DataFrame:
-    return reports.facet_filter(enriched_view(spark, root)).select(*VIEW_COLUMNS)
+    return reports.facet_filter(enriched_view(spark, root, [])).select(*VIEW_COLUMNS)
 
 
 def selection_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.selection_summary(reports.facet_filter(enriched_view(spark, root)))
+    return reports.selection_summary(reports.facet_filter(enriched_view(spark, root, ["ram", "storage"])))
 
 
 def product_list(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +347,7 @@ def unmatched_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.market_kpis(enriched_view(spark, root))
+    return reports.market_kpis(enriched_view(spark, root, ["ram"]))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -354,35 +355,35 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_bounds(enriched_view(spark, root))
+    return reports.price_bounds(enriched_view(spark, root, []))
 
 
 def series_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.series_by_brand(enriched_view(spark, root))
+    return reports.series_by_brand(enriched_view(spark, root, ["series"]))
 
 
 def avg_price_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_price_by_brand(enriched_view(spark, root))
+    return reports.avg_price_by_brand(enriched_view(spark, root, []))
 
 
 def price_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_box_stats(enriched_view(spark, root))
+    return reports.price_box_stats(enriched_view(spark, root, []))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_outliers(enriched_view(spark, root))
+    return reports.price_outliers(enriched_view(spark, root, []))
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_histogram(enriched_view(spark, root))
+    return reports.price_histogram(enriched_view(spark, root, []))
 
 
 def modal_price_band(spark: SparkSession, root: str) -> DataFrame:
-    return reports.modal_price_band(reports.price_histogram(enriched_view(spark, root)))
+    return reports.modal_price_band(reports.price_histogram(enriched_view(spark, root, [])))
 
 
 def auto_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.auto_histogram(enriched_view(spark, root))
+    return reports.auto_histogram(enriched_view(spark, root, []))
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +391,7 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_share(enriched_view(spark, root))
+    return reports.category_share(enriched_view(spark, root, ["gpu_category"]))
 
 
 def crosstab(spark: SparkSession, root: str) -> DataFrame:
@@ -398,43 +399,43 @@ def crosstab(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_price_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return reports.median_price_pivot(enriched_view(spark, root))
+    return reports.median_price_pivot(enriched_view(spark, root, ["processor_category", "gpu_category"]))
 
 
 def price_ram_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_ram_trend(enriched_view(spark, root))
+    return reports.price_ram_trend(enriched_view(spark, root, ["ram", "gpu_category"]))
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
-    return reports.describe_numeric(enriched_view(spark, root))
+    return reports.describe_numeric(enriched_view(spark, root, []))
 
 
 def unknown_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unknown_by_brand(enriched_view(spark, root))
+    return reports.unknown_by_brand(enriched_view(spark, root, ["series"]))
 
 
 def unknown_examples(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unknown_examples(enriched_view(spark, root))
+    return reports.unknown_examples(enriched_view(spark, root, ["series", "raw_id"]))
 
 
 def suggest_rules(spark: SparkSession, root: str) -> DataFrame:
-    return reports.suggest_rules(enriched_view(spark, root))
+    return reports.suggest_rules(enriched_view(spark, root, ["series", "raw_id"]))
 
 
 def sorted_listings(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sorted_listings(enriched_view(spark, root))
+    return reports.sorted_listings(enriched_view(spark, root, []))
 
 
 def paginate(spark: SparkSession, root: str) -> DataFrame:
-    return reports.paginate(enriched_view(spark, root))
+    return reports.paginate(enriched_view(spark, root, []))
 
 
 def top_combinations(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_combinations(enriched_view(spark, root))
+    return reports.top_combinations(enriched_view(spark, root, ["processor_category", "gpu_category"]))
 
 
 def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return quality.approx_price_quartiles(enriched_view(spark, root))
+    return quality.approx_price_quartiles(enriched_view(spark, root, []))
 
 
 # ---------------------------------------------------------------- streams

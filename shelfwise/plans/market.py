@@ -30,10 +30,19 @@ def plausible_price(df: DataFrame, low: float = PRICE_FLOOR_MILLIONS, high: floa
     return df.where(p.isNotNull() & (p > low) & (p < high))
 
 
-def market_view(versions: DataFrame) -> DataFrame:
-    """Active rows, plausible price, one per exact (product_name, brand): the smallest key wins."""
+# Columns the view itself needs; others are carried only when asked for.
+VIEW_KEYS = ["product_hash", "product_name", "brand", "price_raw", "price_in_millions"]
+
+
+def market_view(versions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Active rows, plausible price, one per exact (product_name, brand): the smallest key wins.
+
+    ``columns`` limits the carried columns (all by default), so the scan reads
+    only what the caller uses.
+    """
     rows = plausible_price(active_rows(versions))
-    return dedup_name_brand(rows, rows.columns)
+    keep = rows.columns if columns is None else [*VIEW_KEYS, *[c for c in columns if c not in VIEW_KEYS]]
+    return dedup_name_brand(rows.select(*keep), keep)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
