@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from . import schemas
 from .functions import columns as C
-from .operators import dedup, quality, reports
-from .operators.enrich import enrich_brand, enrich_listings
+from .operators import dedup, enrich, quality, reports
+from .operators.enrich import enrich_brand
 from .plans import catalog, changes, market
 from .session import fingerprint, path_exists, work_dir
 from .sources import export, pages
@@ -26,7 +26,7 @@ RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
 # Bump when a change alters what committed work folders hold.
-LAYOUT = "catalog-v2"
+LAYOUT = "catalog-v3"
 
 REFRESH_COLUMNS = ["product_hash", "raw_id", "product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw",
                    "price_in_millions", "processed_at", "valid_from", "valid_to", "is_active"]
@@ -54,18 +54,33 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- committed catalogues
 
 
+def title_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of every distinct raw title, committed once per input and shared by the catalogue jobs."""
+    target = work_dir(spark, "titles", input_tag(spark, root, "products_raw"))
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        with catalog.interpreted_stages(spark):
+            enrich.title_dictionary(_raw(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _enricher(spark: SparkSession, root: str):
+    dictionary = title_dictionary(spark, root)
+    return lambda df: enrich.enrich_from_dictionary(df, dictionary)
+
+
 def refreshed_catalog(spark: SparkSession, root: str, run_at: str = RUN_AT) -> catalog.CatalogStore:
     """A catalogue holding one refresh run over all raw observations (built once per input)."""
     store = catalog.CatalogStore(spark, work_dir(spark, "refresh", fingerprint(input_tag(spark, root, "products_raw"),
                                                                                run_at)))
-    catalog.catalog_refresh(spark, _raw(spark, root), store, run_at)
+    if store.last_run() is None:
+        catalog.catalog_refresh(spark, _raw(spark, root), store, run_at, enrich=_enricher(spark, root))
     return store
 
 
 def replayed_catalog(spark: SparkSession, root: str) -> catalog.CatalogStore:
     """The catalogue rebuilt by merging every crawl in time order (built once per input)."""
     store = catalog.CatalogStore(spark, work_dir(spark, "replay", input_tag(spark, root, "products_raw")))
-    catalog.replay_history(spark, _raw(spark, root), store)
+    catalog.replay_history(spark, _raw(spark, root), store, enrich=_enricher(spark, root))
     return store
 
 
@@ -123,9 +138,9 @@ def enrich_brand_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    """All nine attributes for every distinct observation."""
+    """All nine attributes for every distinct observation, looked up in the committed title dictionary."""
     rows = _raw(spark, root).dropDuplicates(["raw_id"]).select("raw_id", "product_name", "price_raw", "scraped_at")
-    return enrich_listings(rows)
+    return enrich.enrich_from_dictionary(rows, title_dictionary(spark, root))
 
 
 # ---------------------------------------------------------------- pages and loads

@@ -96,3 +96,24 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
 # Attribute columns in the order enrichment adds them.
 ATTRIBUTE_ORDER = ["brand", "series", "processor_detail", "gpu", "ram", "storage", "display",
                    "processor_category", "gpu_category"]
+
+
+def title_dictionary(titles: DataFrame, title: str = "product_name") -> DataFrame:
+    """The nine attributes of every distinct title: the table :func:`enrich_from_dictionary` reads."""
+    distinct = spread(titles.select(F.col(title).alias("_title")).distinct())
+    return title_attributes(distinct, "_title").withColumnRenamed("_title", "title")
+
+
+def enrich_from_dictionary(df: DataFrame, dictionary: DataFrame, title: str = "product_name") -> DataFrame:
+    """:func:`enrich_listings` that looks titles up in a committed dictionary first.
+
+    Titles the dictionary lacks are enriched here, so the result equals
+    :func:`enrich_listings` for any input; only new titles cost rule work.
+    """
+    known = dictionary.select("title", *ATTRIBUTE_ORDER)
+    titles = df.select(F.col(title).alias("title")).distinct()
+    missing = titles.join(known, titles["title"].eqNullSafe(known["title"]), "left_anti")
+    fresh = title_attributes(spread(missing), "title").select("title", *ATTRIBUTE_ORDER)
+    attrs = known.unionByName(fresh)
+    joined = df.join(attrs, df[title].eqNullSafe(attrs["title"]), "left")
+    return joined.select(*[df[c] for c in df.columns], *[attrs[c] for c in ATTRIBUTE_ORDER])

@@ -16,7 +16,7 @@ join result is written once and every output is derived from that file.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timezone
@@ -358,7 +358,8 @@ def raw_counts(raw: DataFrame) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, run_at: str = DEFAULT_RUN_AT,
-                    input_name: str = "products_raw", allow_empty: bool = False) -> RunResult:
+                    input_name: str = "products_raw", allow_empty: bool = False,
+                    enrich: Callable[[DataFrame], DataFrame] = enrich_listings) -> RunResult:
     """One catalogue run over a raw table: collapse, enrich, merge, log and record.
 
     The name and price columns must exist.  A run time already committed in the
@@ -375,7 +376,7 @@ def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, ru
     keyed = spark.read.parquet(keyed_path)
     totals = input_counters(keyed).collect()[0]
     rows_input = int(totals["rows_input"] or 0)
-    snapshot = enrich_listings(keyed.where(~F.col("blank")).drop("blank", "key_rows"))
+    snapshot = enrich(keyed.where(~F.col("blank")).drop("blank", "key_rows"))
     return store.apply(snapshot, run_at, rows_input, rows_input - int(totals["distinct_keys"]), input_name,
                        allow_empty)
 
@@ -387,7 +388,8 @@ def F_time(spark: SparkSession, run_at: str):
 
 def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
                    input_name: str = "products_raw", crawls: Sequence | None = None,
-                   counts: dict | None = None) -> list[RunResult]:
+                   counts: dict | None = None,
+                   enrich: Callable[[DataFrame], DataFrame] = enrich_listings) -> list[RunResult]:
     """Run the merge once per crawl time in ascending order over the raw observations.
 
     The snapshots of all crawls still to merge are keyed (with their input
@@ -413,7 +415,7 @@ def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
         keyed = crawl_keyed(raw.where(F.col("scraped_at").isin(missing))).withColumn(
             "crawl", crawl_key(F.col("scraped_at")))
         with interpreted_stages(spark):
-            (enrich_listings(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (enrich(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("crawl").parquet(prepared))
     if counts is None:
         tags = [_crawl_text(c) for c in pending]

@@ -60,3 +60,14 @@ def test_display_candidates_and_quotes():
     assert display_size("Layar 14\u0094 FHD") == '14"'
     assert display_size("RAM 8GB SSD 512GB") == "Unknown"
     assert display_size(None) == "Unknown"
+
+
+def test_dictionary_lookup_equals_direct_enrichment(spark):
+    from shelfwise.operators.enrich import enrich_from_dictionary, title_dictionary
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(GOLDEN)] + [(99, None)],
+                               "id int, product_name string")
+    # A dictionary that knows only the first three titles: the rest must be enriched on the fly.
+    partial = title_dictionary(df.where("id < 3"))
+    direct = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_listings(df).collect()}
+    looked_up = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_from_dictionary(df, partial).collect()}
+    assert looked_up == direct
