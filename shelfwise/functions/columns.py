@@ -95,9 +95,14 @@ def format_rupiah(c: Column | str) -> Column:
     return F.concat(F.lit("Rp "), F.format_number(_col(c).cast("double"), 0))
 
 
+def utc_text(c: Column | str, pattern: str) -> Column:
+    """A timestamp rendered with ``pattern`` as UTC wall-clock time, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()), pattern)
+
+
 def format_iso(c: Column | str) -> Column:
     """ISO-8601 UTC time to the second: 2025-11-24T21:38:00+00:00."""
-    return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    return utc_text(c, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
 
 
 def format_long_date(c: Column | str) -> Column:
@@ -105,7 +110,7 @@ def format_long_date(c: Column | str) -> Column:
     value = _col(c)
     parsed = F.try_to_timestamp(value.cast("string"))
     return (F.when(value.isNull(), F.lit("Unknown Date"))
-            .when(parsed.isNotNull(), F.date_format(parsed, "dd MMMM yyyy"))
+            .when(parsed.isNotNull(), utc_text(parsed, "dd MMMM yyyy"))
             .otherwise(value.cast("string")))
 
 
@@ -156,3 +161,8 @@ SQL_IS_BLANK = "coalesce(" + SQL_CLEAN_TEXT + " = '', true)"
 SQL_DEDUPE_KEY = "coalesce(" + SQL_CLEAN_TEXT.replace("{c}", "lower({c})") + ", '')"
 SQL_PRODUCT_HASH = "sha256(regexp_replace(" + SQL_DEDUPE_KEY + ", '[^0-9a-zA-Z ]', '', 'g'))"
 SQL_PRICE_IN_MILLIONS = "(round_even(CAST({c} AS DOUBLE) / 1e6 * 1000.0, 0) / 1000.0)"
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -330,7 +330,7 @@ LEDGER_SCHEMA_NO_ID = schemas.T.StructType([
 
 def crawl_key(c: Column) -> Column:
     """Partition value naming a crawl time."""
-    return F.date_format(c, "yyyyMMdd'T'HHmmssSSSSSS")
+    return C.utc_text(c, "yyyyMMdd'T'HHmmssSSSSSS")
 
 
 def _utc(value):

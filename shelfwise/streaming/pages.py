@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import columns as C
 from ..operators.dedup import assign_ids, dedup_first_seen
 from ..session import path_exists, stream_source_path
 from ..sources.pages import listings_from_cells, parse_pages, read_crawl_snapshots, write_crawl_snapshots
@@ -32,7 +33,7 @@ def land_pages(batch: DataFrame, target: str) -> None:
 
 def snapshots_from_landed(landed: DataFrame) -> DataFrame:
     """Crawl snapshots from landed parsed rows (same rules as the batch crawl job)."""
-    day = F.to_date("fetched_at")
+    day = C.utc_date("fetched_at")
     pages = landed.select("page_id", "fetched_at").distinct()
     starts = pages.groupBy(day.alias("_day")).agg(F.date_trunc("second", F.min("fetched_at")).alias("scraped_at"))
     crawl = pages.select("page_id", day.alias("_day")).join(starts, "_day").select("page_id", "scraped_at")
@@ -50,11 +51,11 @@ def run_page_stream(spark: SparkSession, pages_path: str, base: str, available_n
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_pages(batch, f"{landed_root}/batch={batch_id}")
         # One row per UTC date touched: a small list.
-        days = [r["d"] for r in batch.select(F.to_date("fetched_at").alias("d")).distinct().collect()]
+        days = [r["d"] for r in batch.select(C.utc_date("fetched_at").alias("d")).distinct().collect()]
         if not days:
             return
         landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_root)
-        touched = landed.where(F.to_date("fetched_at").isin(days))
+        touched = landed.where(C.utc_date("fetched_at").isin(days))
         write_crawl_snapshots(snapshots_from_landed(touched), snapshots)
 
     stream = spark.readStream.schema(schemas.LISTING_PAGES).parquet(stream_source_path(spark, pages_path))

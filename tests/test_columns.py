@@ -35,3 +35,15 @@ def test_log_price(spark):
 
 def test_parse_price_keeps_every_digit(spark):
     assert _one(spark, ["Rp 9.499,50", "Hubungi Penjual", "Rp 0"], C.parse_price) == [949950, None, 0]
+
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    import datetime as dt
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+        t = F.to_timestamp(F.lit("2025-10-31T23:30:00Z"))
+        row = spark.range(1).select(C.utc_date(t).alias("d"), C.format_iso(t).alias("iso")).collect()[0]
+        assert row.d == dt.date(2025, 10, 31) and row.iso == "2025-10-31T23:30:00+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
