@@ -34,3 +34,14 @@ def test_listing_export_coercion(spark):
 def test_listing_export_needs_name_and_price(spark):
     with pytest.raises(ValueError):
         export.load_listing_export(spark.createDataFrame([("x",)], "Product_Name string"), F.current_timestamp())
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_catalog_export_round_trip(spark, table_set):
+    from shelfwise import jobs
+
+    from .conftest import data_dir
+    root = data_dir(table_set)
+    back = jobs.catalog_export_csv(spark, root)
+    direct = jobs.catalog_refresh(spark, root).select(*back.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, direct.collect()))
