@@ -246,8 +246,9 @@ class CatalogStore:
         runs = self.committed()
         return runs[-1] if runs else None
 
-    def active(self) -> DataFrame:
-        last = self.last_run()
+    def active(self, last: dict | None = None) -> DataFrame:
+        """Open versions after the newest committed run (``last`` may pass that run's ledger row)."""
+        last = self.last_run() if last is None else last
         if last is None:
             return empty_versions(self.spark)
         return self.spark.read.schema(schemas.VERSION).parquet(self.path("active", last["run_id"]))
@@ -293,7 +294,7 @@ class CatalogStore:
             snap = open_versions(spark.read.parquet(f"{stage}/snapshot"), run_at)
         if not allow_empty and snap.limit(1).count() == 0:
             raise ValueError(f"refusing an empty snapshot for run at {run_at}")
-        active, repaired = repair_active(self.active(), run_at)
+        active, repaired = repair_active(self.active(last) if last is not None else empty_versions(spark), run_at)
         classify(active, snap, tracked).write.mode("overwrite").parquet(f"{stage}/classified")
         classified = spark.read.parquet(f"{stage}/classified")
         next_active(classified, run_at).write.mode("overwrite").parquet(self.path("active", run_id))
