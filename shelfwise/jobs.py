@@ -26,7 +26,7 @@ RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
 # Bump when a change alters what committed work folders hold.
-LAYOUT = "catalog-v3"
+LAYOUT = "catalog-v4"
 
 REFRESH_COLUMNS = ["product_hash", "raw_id", "product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw",
                    "price_in_millions", "processed_at", "valid_from", "valid_to", "is_active"]

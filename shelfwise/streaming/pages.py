@@ -21,14 +21,15 @@ from ..session import path_exists, stream_source_path
 from ..sources.pages import listings_from_cells, parse_pages, read_crawl_snapshots, write_crawl_snapshots
 
 LANDED_SCHEMA = ("page_id bigint, fetched_at timestamp, has_table boolean, row_pos int, "
-                 "name_text string, price_text string")
+                 "name_text string, price_text string, day date")
 
 
 def land_pages(batch: DataFrame, target: str) -> None:
     """Parse a batch of pages and write the parsed rows with each page's fetch time."""
     parsed = parse_pages(batch).join(batch.select("page_id", "fetched_at"), "page_id")
-    parsed.select("page_id", "fetched_at", "has_table", "row_pos", "name_text", "price_text").write.mode(
-        "overwrite").parquet(target)
+    # Partitioned by UTC day so rebuilding a crawl reads only that day's pages.
+    parsed.select("page_id", "fetched_at", "has_table", "row_pos", "name_text", "price_text",
+                  C.utc_date("fetched_at").alias("day")).write.mode("overwrite").partitionBy("day").parquet(target)
 
 
 def snapshots_from_landed(landed: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def run_page_stream(spark: SparkSession, pages_path: str, base: str, available_n
         if not days:
             return
         landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_root)
-        touched = landed.where(C.utc_date("fetched_at").isin(days))
+        touched = landed.where(F.col("day").isin(days)).drop("day")
         write_crawl_snapshots(snapshots_from_landed(touched), snapshots)
 
     stream = spark.readStream.schema(schemas.LISTING_PAGES).parquet(stream_source_path(spark, pages_path))

@@ -41,3 +41,26 @@ def test_snapshot_stream_merges_only_complete_crawls(spark, small, tmp_path):
     restarted = run_snapshot_stream(spark, table_path(small, "products_raw"),
                                     table_path(small, "snapshot_markers"), base)
     assert _rows(restarted.versions().select(*cols)) == _rows(store.versions().select(*cols))
+
+
+def test_snapshot_stream_rebuilds_when_an_older_crawl_completes_late(spark, tmp_path):
+    import datetime as dt
+
+    from shelfwise import schemas
+    t1, t2 = dt.datetime(2025, 9, 1, 1), dt.datetime(2025, 9, 7, 1)
+    raw_dir, marker_dir = str(tmp_path / "raw"), str(tmp_path / "markers")
+    raw = spark.createDataFrame([(1, "Acer Swift 3", 9_000_000, t1, t1), (2, "HP 14s", 5_000_000, t1, t1),
+                                 (3, "Acer Swift 3", 8_500_000, t2, t2)], schemas.RAW_OBSERVATIONS)
+    raw.write.mode("append").parquet(raw_dir)
+    spark.createDataFrame([(1, t2, t2, "complete")], schemas.SNAPSHOT_MARKERS).write.mode("append").parquet(marker_dir)
+    base = str(tmp_path / "job")
+    first = run_snapshot_stream(spark, raw_dir, marker_dir, base)
+    assert [r["run_at"] for r in first.committed()] == [t2]
+    # The older crawl's marker lands after the newer crawl was merged.
+    spark.createDataFrame([(2, t1, t2, "complete")], schemas.SNAPSHOT_MARKERS).write.mode("append").parquet(marker_dir)
+    second = run_snapshot_stream(spark, raw_dir, marker_dir, base)
+    assert [r["run_at"] for r in second.committed()] == [t1, t2]
+    reference = catalog.CatalogStore(spark, str(tmp_path / "batch"))
+    catalog.replay_history(spark, raw, reference)
+    cols = jobs.REPLAY_COLUMNS
+    assert _rows(second.versions().select(*cols)) == _rows(reference.versions().select(*cols))
