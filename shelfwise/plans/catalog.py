@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
-from ..operators.dedup import assign_ids, coerce_types, conform_schema, crawl_keyed, latest_keyed
+from ..operators.dedup import assign_ids, conform_schema, crawl_keyed, latest_keyed
 from ..operators.enrich import enrich_listings
 from ..session import path_exists
 
@@ -351,13 +351,6 @@ def _run_at_text(value) -> str:
 # ---------------------------------------------------------------- jobs
 
 
-def raw_counts(raw: DataFrame) -> DataFrame:
-    """Rows and distinct product keys (blank titles sharing the empty key) per crawl time."""
-    keyed = raw.select("scraped_at", C.product_hash("product_name").alias("product_hash"))
-    return keyed.groupBy("scraped_at").agg(F.count(F.lit(1)).alias("rows_input"),
-                                          F.count_distinct("product_hash").alias("distinct_keys"))
-
-
 def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, run_at: str = DEFAULT_RUN_AT,
                     input_name: str = "products_raw", allow_empty: bool = False,
                     enrich: Callable[[DataFrame], DataFrame] = enrich_listings) -> RunResult:
@@ -368,11 +361,11 @@ def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, ru
     """
     conform_schema(raw, ts(run_at))  # fails early without a name or price column
     last = store.last_run()
-    if last is not None and _run_at_text(last["run_at"]) >= _run_at_text(F_time(spark, run_at)):
+    if last is not None and _run_at_text(last["run_at"]) >= _run_at_text(driver_time(spark, run_at)):
         return RunResult("ok", int(last["run_id"]), run_at, int(last["rows_input"]),
                          json.loads(last["stats_json"]), skipped=True)
     # One pass over the raw rows gives both the snapshot and the run's counters.
-    keyed_path = f"{store.root}/_keyed/{_crawl_text(F_time(spark, run_at))}"
+    keyed_path = f"{store.root}/_keyed/{_crawl_text(driver_time(spark, run_at))}"
     latest_keyed(raw, ts(run_at)).drop("scraped_at").write.mode("overwrite").parquet(keyed_path)
     keyed = spark.read.parquet(keyed_path)
     totals = input_counters(keyed).collect()[0]
@@ -382,7 +375,7 @@ def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, ru
                        allow_empty)
 
 
-def F_time(spark: SparkSession, run_at: str):
+def driver_time(spark: SparkSession, run_at: str):
     """The timestamp a run-time text names, as a driver value."""
     return spark.range(1).select(ts(run_at).alias("t")).collect()[0]["t"]
 
