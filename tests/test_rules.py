@@ -71,3 +71,21 @@ def test_dictionary_lookup_equals_direct_enrichment(spark):
     direct = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_listings(df).collect()}
     looked_up = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_from_dictionary(df, partial).collect()}
     assert looked_up == direct
+
+
+def test_series_quirks(spark):
+    rows = [
+        # 'touchpad' contains 'hp', so the maker is HP, and no HP line matches.
+        (1, "Laptop 14 inch touchpad besar Vivobook", "Unknown"),
+        # No maker name: a Lenovo line name implies Lenovo.
+        (2, "ThinkPad X1 Carbon Gen 11 i7", "ThinkPad"),
+        # 'e' and three digits anywhere gives Vivobook Go for Asus.
+        (3, "Asus E410 Celeron", "Vivobook Go"),
+        (4, "Advan 360 Stylus Pen", "360 Stylus"),
+        (5, "Dell Inspiron 14 5430", "Inspiron"),
+        # 'macbook' alone names no maker, so no Apple rule is tried.
+        (6, "MacBook Pro M3 Pro 18GB 512GB", "Unknown"),
+    ]
+    df = spark.createDataFrame([(i, t) for i, t, _ in rows], "id int, product_name string")
+    got = {r["id"]: r["series"] for r in enrich_listings(df).collect()}
+    assert got == {i: s for i, _, s in rows}
