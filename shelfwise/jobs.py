@@ -26,7 +26,7 @@ RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
 # Bump when a change alters what committed work folders hold.
-LAYOUT = "catalog-v4"
+LAYOUT = "catalog-v5"
 
 REFRESH_COLUMNS = ["product_hash", "raw_id", "product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw",
                    "price_in_millions", "processed_at", "valid_from", "valid_to", "is_active"]
@@ -459,7 +459,8 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
 def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     from .streaming.snapshots import run_snapshot_stream
     base = work_dir(spark, "stream-snapshots", input_tag(spark, root, "products_raw", "snapshot_markers"))
-    store = run_snapshot_stream(spark, table_path(root, "products_raw"), table_path(root, "snapshot_markers"), base)
+    store = run_snapshot_stream(spark, table_path(root, "products_raw"), table_path(root, "snapshot_markers"), base,
+                                enrich=_enricher(spark, root))
     return store.versions().select(*REPLAY_COLUMNS)
 
 
