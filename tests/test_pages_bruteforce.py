@@ -112,3 +112,33 @@ def test_csv_listing_load(spark, table_set):
     assert sorted(((r.product_name, r.price_raw) for r in out), key=key) == sorted(expected, key=key)
     assert len({r.raw_id for r in out}) == len(out)
     assert {r.scraped_at for r in out} == {dt.datetime(2025, 10, 25)}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_observation_append(spark, table_set):
+    from .conftest import data_dir
+    root = data_dir(table_set)
+    out = sorted(jobs.observation_append(spark, root).collect(), key=lambda r: (r.page_id, r.row_pos))
+    assert [(r.page_id, r.row_pos, r.product_name, r.price_raw) for r in out] == sorted(_listings(root))
+    ids = [r.raw_id for r in out]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_replace_and_archive(spark, table_set):
+    from .conftest import data_dir
+    root = data_dir(table_set)
+    raw = pd.read_parquet(os.path.join(root, "products_raw.parquet"))
+    raw = raw[raw["scraped_at"].notna()]
+    raw = raw[raw["product_name"].map(lambda t: t is not None and WS.sub(" ", t).strip() != "")]
+    loads = {}
+    for t, i in zip(raw["scraped_at"], raw["raw_id"]):
+        loads.setdefault(_utc(t), set()).add(int(i))
+    crawls = sorted(loads)
+    expected_current = {(i, crawls[-1]) for i in loads[crawls[-1]]}
+    expected_archived = {(i, crawls[k], crawls[k + 1]) for k in range(len(crawls) - 1)
+                         for i in loads[crawls[k]] - loads[crawls[k + 1]]}
+    out = jobs.replace_and_archive(spark, root).collect()
+    assert {(r.raw_id, r.valid_from) for r in out if r.is_active == 1} == expected_current
+    assert {(r.raw_id, r.valid_from, r.valid_to) for r in out if r.is_active == 0} == expected_archived
+    assert sum(1 for r in out if r.is_active == 1) == len(expected_current)
