@@ -120,3 +120,30 @@ def test_null_profile(spark, table_set):
     kinds = {"raw_id": "bigint", "product_name": "string", "price_raw": "bigint", "scraped_at": "timestamp",
              "ingested_at": "timestamp"}
     assert got == {c: (kinds[c], int(raw[c].isna().sum()), int(raw[c].notna().sum())) for c in raw.columns}
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_suggest_rules(spark, table_set):
+    import re
+
+    from .conftest import data_dir
+    root = data_dir(table_set)
+    view = _view(spark, root)
+    unknown = view[view["series"] == "Unknown"].sort_values(["raw_id", "product_hash"])
+    expected = {}
+    for brand, group in unknown.groupby("brand"):
+        counts, first = {}, {}
+        for row_no, title in enumerate(group["product_name"]):
+            text = re.sub(r"[^a-z0-9\-]", " ", title.lower())
+            text = re.sub(r" +", " ", text).strip()
+            found = [(0, m.start(), m.group(0)) for m in re.finditer(r"\b([a-z]+)\s+([a-z0-9]+)\s+([a-z0-9]+)\b", text)]
+            found += [(1, m.start(), m.group(0)) for m in re.finditer(r"\b([a-z]+)\s+([a-z0-9]+)\b", text)]
+            for kind, pos, phrase in found:
+                counts[phrase] = counts.get(phrase, 0) + 1
+                first.setdefault(phrase, (row_no, kind, pos))
+        ranked = sorted(counts, key=lambda p: (-counts[p], first[p]))[:5]
+        expected[brand] = [(p, counts[p]) for p in ranked]
+    got = {}
+    for r in jobs.suggest_rules(spark, root).collect():
+        got.setdefault(r.brand, []).append((r.rank, r.phrase, r.n))
+    assert {b: [(p, n) for _, p, n in sorted(v)] for b, v in got.items()} == expected
