@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from shelfwise import jobs
 from shelfwise.operators import reports
 
@@ -51,8 +53,12 @@ def test_suggest_rules_phrases(spark):
     assert set(got) == {"zyrex nova air", "zyrex nova", "air one"}
 
 
-def test_approx_distinct_products_bounds(spark, small):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_approx_distinct_products_bounds(spark, table_set):
     from shelfwise.operators.quality import crawl_quality_profile
+
+    from .conftest import data_dir
+    small = data_dir(table_set)
     from shelfwise.sources.tables import raw_observations
     exact = {r.scraped_at: r.distinct_keys for r in crawl_quality_profile(raw_observations(spark, small)).collect()}
     for r in jobs.approx_distinct_products(spark, small).collect():
@@ -61,7 +67,10 @@ def test_approx_distinct_products_bounds(spark, small):
             assert r.approx_keys == exact[r.scraped_at]
 
 
-def test_approx_quartiles_within_rank_error(spark, small):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_approx_quartiles_within_rank_error(spark, table_set):
+    from .conftest import data_dir
+    small = data_dir(table_set)
     view = jobs.market_view(spark, small)
     prices = {}
     for r in view.collect():
