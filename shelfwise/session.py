@@ -8,10 +8,10 @@ session; a private folder is only created when it is unset (local tests).
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Optional subfolder of the checkpoint folder that this session's jobs commit work to.
@@ -74,6 +74,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table of its own in the shared work folder and read it back.
+
+    Cuts lineage for work that several later steps read, and survives lost executors.
+    """
+    path = work_dir(df.sparkSession, "stored", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fingerprint(*values: object) -> str:
     """Short stable tag naming a work folder after the inputs that produced it."""
     text = "\x1f".join(str(v) for v in values)
@@ -88,15 +98,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side checks can use the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts for ``path``.
 
