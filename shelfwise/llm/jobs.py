@@ -22,7 +22,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.BASE_KINDS]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
@@ -32,7 +32,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """All documents encoded in pieces, with the score of the next best segmentation and proof of the round trip."""
+    """All documents encoded in pieces, with the next best segmentations."""
     vocabulary = pieces.load_vocabulary(pieces.default_model())
     encoded = pieces.encode(scan_table(spark, root, "documents"), vocabulary)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "others")
