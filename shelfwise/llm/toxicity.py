@@ -8,7 +8,7 @@ marginal probabilities of all words add up to the document's score.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The model is fitted on at most this many labelled documents, drawn by a hash of their ids.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 # The chain runs over stretches of this many words.
 STRETCH = 64
 EDGES = ".,!?;:#*$%&|<>\"'()[]{}"
@@ -35,10 +35,6 @@ def forms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in range(4, min(9, len(word))))]
 
 
-def split_words(text: str | None) -> list[str]:
-    return [w.decode("utf-8", "surrogatepass") for w in (text or "").encode("utf-8", "surrogatepass").split()]
-
-
 @dataclass
 class Chain:
     """Weights of forms, the weight of any word, and log weights of clean-toxic, toxic-clean and toxic-toxic steps."""
@@ -97,38 +93,40 @@ def document_evidence(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
                      np.log1p(lengths)], axis=1)
 
 
-def fit_chain(texts: list[list[str]], toxic: np.ndarray, rounds: int = 120) -> Chain:
-    """Fit the chain's weights on texts with document labels."""
-    known = {w: forms(w) for w in set().union(*map(set, texts))} if texts else {}
+def fit_chain(words: list[str], texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 120) -> Chain:
+    """Fit the chain's weights on texts with document labels; a text is a row of positions in ``words``."""
     seen = [Counter(), Counter()]
-    for words, label in zip(texts, toxic):
-        seen[int(label)].update({f for w in set(words) for f in known[w]})
+    for label in (1, 0):
+        for text, own in zip(texts, toxic):
+            if own == label:
+                found = {f for k in np.unique(text) for f in forms(words[k])}
+                seen[label].update(found if label else found & seen[1].keys())
+        if label:
+            seen[1] = Counter({f: n for f, n in seen[1].items() if n >= LEAST_DOCUMENTS})
     totals = [int((toxic == 0).sum()), int((toxic == 1).sum())]
-    ratio = {f: np.log((n + 0.5) / (totals[1] + 1)) - np.log((seen[0][f] + 0.5) / (totals[0] + 1))
-             for f, n in seen[1].items() if n >= LEAST_DOCUMENTS}
+    ratio = {f: np.log((n + 0.5) / (totals[1] + 1)) - np.log((seen[0][f] + 0.5) / (totals[0] + 1)) for f, n in seen[1].items()}
     features = {f: k for k, f in enumerate(sorted(f for f, r in ratio.items() if r > FEATURE_RATIO))}
-    by_word = {w: [features[f] for f in fs if f in features] for w, fs in known.items()}
-    marked = {w for w, fs in known.items() if any(ratio.get(f, 0) > MARKER_RATIO for f in fs)}
-    lengths = np.array([len(words) for words in texts], int)
-    lists = [by_word[w] for words in texts for w in words]
-    at_word = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    at_feature = np.array([f for x in lists for f in x], int)
-    labels = np.array([bool(label) and w in marked for words, label in zip(texts, toxic) for w in words], float)
+    by_word = [[features[f] for f in forms(w) if f in features] for w in words]
+    at_word = np.repeat(np.arange(len(words)), [len(x) for x in by_word])
+    at_feature = np.array([f for x in by_word for f in x], int)
+    strong = np.array([ratio[f] > MARKER_RATIO for f in features], bool)
+    marked = np.zeros(len(words), bool)
+    marked[at_word[strong[at_feature]]] = True
+    lengths, tokens = np.array([len(t) for t in texts], int), np.concatenate([np.empty(0, int), *texts])
+    labels = (marked[tokens] & np.repeat(toxic == 1, lengths)).astype(float)
     weights, steps = np.zeros(len(features) + 1), np.array([-4.0, 0.0, -1.0])
     weights[-1] = -5.0
     if not labels.any():
         return Chain({}, -5.0, steps, np.array([-5.0, 0, 0, 0]))
     table, at = stretches(labels, lengths, 0.0)
-    used = np.zeros(table.size, bool)
-    used[at] = True
     wanted = np.array([((1 - table[:-1]) * table[1:]).sum(), (table[:-1] * (1 - table[1:])).sum(), (table[:-1] * table[1:]).sum()])
     speed, size = np.zeros(len(weights) + 3), np.zeros(len(weights) + 3)
     for k in range(1, rounds + 1):  # Adam on the penalised likelihood
-        emit = weights[-1] + np.bincount(at_word, weights[at_feature], len(labels))
+        by_form = weights[-1] + np.bincount(at_word, weights[at_feature], len(words))
         grid = np.full(table.size, -30.0)
-        grid[at] = emit
+        grid[at] = by_form[tokens]
         p, expected = chain_odds(np.exp(np.clip(grid, -30, 30)).reshape(table.shape), np.exp(steps))
-        missing = labels - p.ravel()[at]
+        missing = np.bincount(tokens, labels - p.ravel()[at], len(words))
         slope = np.concatenate([np.bincount(at_feature, missing[at_word], len(features)), [missing.sum()], wanted - expected])
         slope -= 0.1 * np.concatenate([weights[:-1], [0], steps])
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
@@ -157,14 +155,17 @@ def expected_toxic(chain: Chain, weights: np.ndarray, lengths: np.ndarray) -> tu
 
 def train(labelled: pd.DataFrame) -> Chain:
     """A chain fitted on ``text`` and ``toxic``; its document score is fitted on every third row, kept out of the chain."""
-    texts, toxic = [split_words(t) for t in labelled["text"]], labelled["toxic"].to_numpy(int)
+    index: defaultdict[bytes, int] = defaultdict()
+    index.default_factory = index.__len__
+    texts = [np.array([index[w] for w in (t or "").encode("utf-8", "surrogatepass").split()], np.int32) for t in labelled["text"]]
+    words, toxic = [w.decode("utf-8", "surrogatepass") for w in index], labelled["toxic"].to_numpy(int)
     own = np.arange(len(texts)) % 3 == 2
-    chain = fit_chain([t for t, o in zip(texts, own) if not o], toxic[~own])
+    chain = fit_chain(words, [t for t, o in zip(texts, own) if not o], toxic[~own])
     if own.any() and chain.weights:
+        weights = np.array([chain.word_weight(w) for w in words])
         rest = [t for t, o in zip(texts, own) if o]
-        weights = {w: chain.word_weight(w) for w in set().union(*map(set, rest))}
         lengths = np.array([len(t) for t in rest], int)
-        expected, _ = expected_toxic(chain, np.array([weights[w] for t in rest for w in t], float), lengths)
+        expected, _ = expected_toxic(chain, weights[np.concatenate([np.empty(0, int), *rest])], lengths)
         chain.document = fit_document_score(document_evidence(expected, lengths), toxic[own])
     return chain
 
