@@ -70,7 +70,7 @@ def trim_whitespace(c: Column | str) -> Column:
 
 def coerce_price(c: Column | str) -> Column:
     """Read a price as a decimal number cut toward zero; unreadable, empty or null gives 0."""
-    number = trim_whitespace(_col(c).cast("string")).try_cast("decimal(38,6)")
+    number = trim_whitespace(_col(c).cast("string")).try_cast("decimal(38,18)")
     return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
@@ -144,7 +144,7 @@ def log_price(c: Column | str) -> Column:
     top_is_object = F.coalesce(F.schema_of_variant(top).startswith("OBJECT"), F.lit(False))
     value = F.when(top_is_object, F.try_variant_get(top, "$.old", "variant")).otherwise(top)
     kind = F.schema_of_variant(value)
-    as_number = F.try_variant_get(value, "$", "decimal(38,6)").try_cast("bigint")
+    as_number = F.try_variant_get(value, "$", "decimal(38,18)").try_cast("bigint")
     text = F.regexp_replace(F.try_variant_get(value, "$", "string"), r"[,.]|Rp|" + WHITESPACE_CLASS, "")
     as_string = F.when(text != "", text.try_cast("decimal(38,0)").try_cast("bigint"))
     numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")

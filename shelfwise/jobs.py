@@ -8,6 +8,7 @@ named after the inputs and parameters, and later jobs of the session reuse it.
 
 from __future__ import annotations
 
+import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from .functions import columns as C
 from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
 from .plans import catalog, changes, market
+from .rules import brand, titles
 from .session import fingerprint, path_exists, work_dir
 from .sources import export, pages
 from .sources.tables import scan_table, table_path
@@ -26,7 +28,7 @@ RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
 # Bump when a change alters what committed work folders hold.
-LAYOUT = "catalog-v5"
+LAYOUT = "catalog-v6"
 
 REFRESH_COLUMNS = ["product_hash", "raw_id", "product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw",
                    "price_in_millions", "processed_at", "valid_from", "valid_to", "is_active"]
@@ -35,15 +37,14 @@ VIEW_COLUMNS = ["product_hash", "product_name", "brand", "price_raw", "price_in_
 
 
 def input_tag(spark: SparkSession, root: str, *names: str) -> str:
-    """Identity of the input tables: path, total size and newest modification time."""
+    """Identity of the input tables' files and of the title rules."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [inspect.getsource(titles), inspect.getsource(brand)]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        summary = path.getFileSystem(conf).getContentSummary(path)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{table_path(root, name)}:{summary.getLength()}:{status.getModificationTime()}")
+        for file in path.getFileSystem(conf).listStatus(path):
+            parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
     return fingerprint(LAYOUT, *parts)
 
 
@@ -58,8 +59,7 @@ def title_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Attributes of every distinct raw title, committed once per input and shared by the catalogue jobs."""
     target = work_dir(spark, "titles", input_tag(spark, root, "products_raw"))
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        with catalog.interpreted_stages(spark):
-            enrich.title_dictionary(_raw(spark, root)).write.mode("overwrite").parquet(target)
+        enrich.title_dictionary(_raw(spark, root)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from .running import running_total
 
 
 def _pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
@@ -138,24 +139,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def assign_ids(df: DataFrame, order: Sequence[str], group: Sequence[str] = (), id_col: str = "id",
-               start: Column | int = 1) -> DataFrame:
-    """Dense increasing ids following ``order`` (restarting per ``group``), without a one-task window.
+def number_rows(df: DataFrame, bucket: str, order: Sequence[str], group: Sequence[str] = (), id_col: str = "id",
+                start: int = 1) -> DataFrame:
+    """Dense increasing ids per ``group``, by ``bucket`` and then ``order``, without one task holding a whole group.
 
-    Rows are range-partitioned and sorted on ``group + order``; each row's
-    position in its partition comes from ``monotonically_increasing_id``, and a
-    small table of per-partition counts (one row per partition and group) gives
-    every partition its offset.  ``order`` must be a total order.
+    ``bucket`` is a column of the data that cuts a group into parts for one task each; with ``order`` it must order a
+    group's rows fully.
     """
-    keys = [*group, *order]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    counts = tagged.groupBy("_part", *group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    base = start if isinstance(start, Column) else F.lit(start)
-    out = tagged.join(offsets.select("_part", *group, "_first", "_offset"), ["_part", *group])
-    out = out.withColumn(id_col, (base + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint"))
-    return out.drop("_mid", "_part", "_pos", "_first", "_offset")
+    counted = running_total(df.withColumn("one_row", F.lit(1)), list(group), bucket, list(order), "one_row", "rows_before")
+    return counted.withColumn(id_col, (F.col("rows_before") + start).cast("bigint")).drop("one_row", "rows_before")

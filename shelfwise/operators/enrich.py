@@ -9,15 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..rules import titles
 from ..rules.brand import BRANDS, brand_expr
-from ..rules.display import display_expr
-from ..rules.gpu import gpu_category_expr, gpu_expr
-from ..rules.memory import ram_expr, storage_expr
-from ..rules.processor import processor_category_expr, processor_expr
-from ..rules.series import lenovo_text, maker_expr, series_expr
 
 SENTINELS = {
     "brand": "Other",
@@ -42,39 +38,26 @@ def enrich_brand(df: DataFrame, title: str = "product_name", brands: Sequence[st
     return df.withColumn("brand", brand_expr(F.col(title), brands))
 
 
-def title_attributes(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS,
-                     with_bare_amd_number: bool = False) -> DataFrame:
-    """Add the nine attributes to every row, evaluating the rules on each row's title.
+def title_attributes(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS) -> DataFrame:
+    """Add the nine attributes to every row, evaluating the rules on each row's title."""
+    def parts(text: Column) -> Column:
+        return F.struct(titles.series(text).alias("series"), titles.processor(text).alias("processor_detail"),
+                        titles.graphics(text).alias("gpu"), titles.memory(text).alias("ram"),
+                        titles.storage(text).alias("storage"), titles.display(text).alias("display"))
 
-    Texts that many rules read (upper- and lower-cased title, Lenovo line text,
-    the maker) are projected once first; Catalyst does not inline a costly
-    expression that later columns use more than once, which keeps the rule
-    expressions small enough to compile quickly.
-    """
-    t = F.col(title)
-    staged = df.withColumns({
-        "_upper": F.upper(t),
-        "_lower": F.lower(t),
-        "_lenovo": lenovo_text(t),
-    }).withColumn("_maker", maker_expr(F.col("_lower")))
-    upper = F.col("_upper")
-    attrs = staged.withColumns({
-        "brand": brand_expr(t, brands),
-        "series": series_expr(t, F.col("_lower"), F.col("_lenovo"), F.col("_maker")),
-        "processor_detail": processor_expr(t, with_bare_amd_number, upper),
-        "gpu": gpu_expr(t, upper),
-        "ram": ram_expr(t, upper),
-        "storage": storage_expr(t, upper),
-        "display": display_expr(t),
-    })
+    # Inside transform() Spark evaluates the many patterns as they are instead of compiling code for them, and
+    # prepares the text once.
+    found = F.transform(F.array(titles.plain(F.col(title))), parts)[0]
+    attrs = df.withColumns({"brand": brand_expr(F.col(title), brands), "_parts": found})
+    attrs = attrs.select(*df.columns, "brand", "_parts.*")
     return attrs.withColumns({
-        "processor_category": processor_category_expr(F.col("processor_detail")),
-        "gpu_category": gpu_category_expr(F.col("gpu")),
-    }).drop("_upper", "_lower", "_lenovo", "_maker")
+        "processor_category": titles.processor_category(F.col("processor_detail")),
+        "gpu_category": titles.graphics_category(F.col("gpu")),
+    })
 
 
-def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence[str] = BRANDS,
-                    with_bare_amd_number: bool = False) -> DataFrame:
+def enrich_listings(df: DataFrame, title: str = "product_name",
+                    brands: Sequence[str] = BRANDS) -> DataFrame:
     """Add brand, series, processor detail and category, GPU and category, RAM, storage and display.
 
     The attributes depend on the title alone, so the rules run once per
@@ -86,11 +69,10 @@ def enrich_listings(df: DataFrame, title: str = "product_name", brands: Sequence
     adaptive coalescing would otherwise pack this small but CPU-heavy table into
     a few tasks.
     """
-    titles = spread(df.select(F.col(title).alias("_title")).distinct())
-    attrs = title_attributes(titles, "_title", brands, with_bare_amd_number)
-    names = [c for c in ATTRIBUTE_ORDER]
+    names = spread(df.select(F.col(title).alias("_title")).distinct())
+    attrs = title_attributes(names, "_title", brands)
     joined = df.join(attrs, df[title].eqNullSafe(attrs["_title"]), "left")
-    return joined.select(*[df[c] for c in df.columns], *[attrs[c] for c in names])
+    return joined.select(*[df[c] for c in df.columns], *[attrs[c] for c in ATTRIBUTE_ORDER])
 
 
 # Attribute columns in the order enrichment adds them.
@@ -111,8 +93,8 @@ def enrich_from_dictionary(df: DataFrame, dictionary: DataFrame, title: str = "p
     :func:`enrich_listings` for any input; only new titles cost rule work.
     """
     known = dictionary.select("title", *ATTRIBUTE_ORDER)
-    titles = df.select(F.col(title).alias("title")).distinct()
-    missing = titles.join(known, titles["title"].eqNullSafe(known["title"]), "left_anti")
+    asked = df.select(F.col(title).alias("title")).distinct()
+    missing = asked.join(known, asked["title"].eqNullSafe(known["title"]), "left_anti")
     fresh = title_attributes(spread(missing), "title").select("title", *ATTRIBUTE_ORDER)
     attrs = known.unionByName(fresh)
     joined = df.join(attrs, df[title].eqNullSafe(attrs["title"]), "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..schemas import ATTRIBUTE_COLUMNS
 from .enrich import SENTINELS
-from .stats import exact_quantiles
+from .stats import quantiles, ranked_quantiles
 
 PRICE = "price_in_millions"
 
@@ -121,7 +121,7 @@ def facet_values(view: DataFrame, columns: Sequence[str] = ATTRIBUTE_COLUMNS) ->
 
 def price_bounds(view: DataFrame, cap_quantile: float = 0.8) -> DataFrame:
     """Lowest and highest price and the default cap: the truncated interpolated 80th percentile."""
-    cap = exact_quantiles(view, [], PRICE, [cap_quantile], tie="product_hash")
+    cap = quantiles(view, [], PRICE, [cap_quantile])
     return view.agg(F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")).select(
         "min_price", "max_price", F.floor(cap.select("q0").scalar()).cast("bigint").alias("default_cap"))
 
@@ -144,7 +144,7 @@ def avg_price_by_brand(view: DataFrame) -> DataFrame:
 
 def price_box_stats(view: DataFrame) -> DataFrame:
     """Per brand: n, min, interpolated quartiles, median, max and IQR of the price."""
-    q = exact_quantiles(view, ["brand"], PRICE, [0.25, 0.5, 0.75], tie="product_hash")
+    q = quantiles(view, ["brand"], PRICE, [0.25, 0.5, 0.75])
     extremes = view.groupBy("brand").agg(F.min(PRICE).alias("min"), F.max(PRICE).alias("max"))
     return q.join(extremes, "brand").select(
         "brand", "n", "min", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max",
@@ -237,9 +237,9 @@ def crosstab(view: DataFrame) -> DataFrame:
 def median_price_pivot(view: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Median price per known CPU category (rows) and GPU category (columns); empty cells are null."""
     known = drop_unknown(drop_unknown(view, "processor_category"), "gpu_category")
-    med = exact_quantiles(known, ["processor_category", "gpu_category"], PRICE, [0.5], tie="product_hash")
+    med = quantiles(known, ["processor_category", "gpu_category"], PRICE, [0.5])
     if columns is None:
-        from ..rules.gpu import GPU_CATEGORIES
+        from ..rules.titles import GPU_CATEGORIES
         columns = [c for c in GPU_CATEGORIES if c != SENTINELS["gpu_category"]]
     return (med.groupBy("processor_category").pivot("gpu_category", list(columns)).agg(F.first("q0"))
             .orderBy("processor_category"))
@@ -263,7 +263,7 @@ def describe_numeric(view: DataFrame, columns: Sequence[str] = ("price_raw", PRI
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], tie="product_hash")
+    q = ranked_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], 10_000)
     return moments.join(q.drop("n"), "column_name").select(
         "column_name", "count", "mean", F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
         F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max").orderBy("column_name")

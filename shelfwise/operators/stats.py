@@ -1,10 +1,4 @@
-"""Exact order statistics without collecting a group into one task.
-
-Spark's exact ``percentile`` buffers every value of a group in one task, which
-fails for a group holding a large share of all rows.  Here each row's rank in
-its group comes from :func:`assign_ids` (range partitioning plus per-partition
-counts), and only the rows at the wanted ranks are kept and interpolated.
-"""
+"""Exact quantiles with linear interpolation at position p * (n - 1) of the ascending values."""
 
 from __future__ import annotations
 
@@ -13,37 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .dedup import assign_ids
+from .running import running_total
+
+
+def quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """One row per group with ``n`` and one column ``q<i>`` per entry of ``probs``; null values are ignored.
+
+    Spark keeps one count per distinct value of a group in a task, so ``value`` must have a bounded number of them, as
+    prices in thousands below a ceiling do.
+    """
+    found = df.where(F.col(value).isNotNull()).groupBy(*group).agg(
+        F.count(value).alias("n"), F.percentile(value, F.array(*map(F.lit, probs))).alias("found"))
+    return found.select(*group, "n", *[F.col("found")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float],
-                    tie: str | None = None) -> DataFrame:
-    """Quantiles with linear interpolation at position p * (n - 1) of the ascending values.
+def ranked_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], width: float) -> DataFrame:
+    """As :func:`quantiles`, for any number of distinct values.
 
-    Returns one row per group with ``n`` and one column ``q<i>`` per entry of
-    ``probs`` (in order).  Null values are ignored.  ``tie`` names a column that
-    makes the order total when values repeat (any unique column).
+    Counts per value are added up in cells of ``width``, and only the values at the wanted ranks are kept.
     """
-    if not group:
-        q = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, tie)
-        return q.drop("_all")
-    rows = df.where(F.col(value).isNotNull()).select(*group, value, *([tie] if tie else []))
-    if tie is None:
-        rows = rows.withColumn("_tie", F.monotonically_increasing_id())
-        tie = "_tie"
-    ranked = assign_ids(rows, [value, tie], group=group, id_col="_rank", start=0)
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    wanted = counts
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        wanted = wanted.withColumns({f"_lo{i}": F.floor(pos), f"_hi{i}": F.ceil(pos), f"_w{i}": pos - F.floor(pos)})
-    needed = F.array(*[F.col(f"_lo{i}") for i in range(len(probs))], *[F.col(f"_hi{i}") for i in range(len(probs))])
-    picks = wanted.select(*group, F.explode(F.array_distinct(needed)).alias("_rank"))
-    values = ranked.join(picks, [*group, "_rank"]).select(*group, "_rank", value)
-    exprs = []
-    for i in range(len(probs)):
-        lo = F.max(F.when(F.col("_rank") == F.col(f"_lo{i}"), F.col(value)))
-        hi = F.max(F.when(F.col("_rank") == F.col(f"_hi{i}"), F.col(value)))
-        exprs.append((lo + (hi - lo) * F.first(f"_w{i}")).alias(f"q{i}"))
-    joined = values.join(wanted, list(group))
-    return joined.groupBy(*group).agg(F.first("n").alias("n"), *exprs)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    counts = running_total(counts.withColumn("cell", F.floor(F.col("value") / width)), list(group), "cell", ["value"], "n", "before")
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("total") - 1)).alias("at"))
+                                 for i, p in enumerate(probs)]))
+    wanted = totals.withColumn("wanted", wanted).select(*group, "total", "wanted.*")
+    share = F.when((F.floor("at") >= F.col("before")) & (F.floor("at") < F.col("before") + F.col("n")), 1 - F.col("at") + F.floor("at")).otherwise(0.0)
+    upper = F.when((F.floor("at") + 1 >= F.col("before")) & (F.floor("at") + 1 < F.col("before") + F.col("n")), F.col("at") - F.floor("at")).otherwise(0.0)
+    near = counts.join(wanted, list(group)).withColumn("share", share + upper).where("share > 0")
+    return near.groupBy(*group).agg(F.max("total").alias("n"), *[
+        F.sum(F.when(F.col("i") == i, F.col("share") * F.col("value"))).alias(f"q{i}") for i in range(len(probs))])

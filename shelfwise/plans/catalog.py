@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timezone
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
-from ..operators.dedup import assign_ids, conform_schema, crawl_keyed, latest_keyed
+from ..operators.dedup import conform_schema, crawl_keyed, latest_keyed, number_rows
 from ..operators.enrich import enrich_listings
 from ..session import path_exists
 
@@ -43,22 +42,6 @@ def ts(value: str | Column) -> Column:
     return value if isinstance(value, Column) else F.to_timestamp(F.lit(value))
 
 
-@contextmanager
-def interpreted_stages(spark: SparkSession):
-    """Plan the enclosed actions without whole-stage code generation.
-
-    The enrichment projection is thousands of expressions; compiling it as one
-    generated class costs far more than it saves.
-    """
-    key = "spark.sql.codegen.wholeStage"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 # ---------------------------------------------------------------- snapshots
 
 
@@ -165,7 +148,8 @@ def change_events(classified: DataFrame, run_id: int, run_at: str | Column, firs
         F.col("s.price_raw").alias("new_price_raw"),
         order[F.col("change_class")].alias("_class_order"),
     )
-    numbered = assign_ids(events, ["_class_order", "product_hash"], id_col="id", start=first_id)
+    part = F.concat(F.col("_class_order").cast("string"), F.left("product_hash", F.lit(3)))
+    numbered = number_rows(events.withColumn("_part", part), "_part", ["product_hash"], start=first_id)
     return numbered.select(*[f.name for f in schemas.CHANGE_EVENT.fields])
 
 
@@ -289,8 +273,7 @@ class CatalogStore:
         if materialized:
             snap = open_versions(snapshot, run_at)
         else:
-            with interpreted_stages(spark):
-                snapshot.write.mode("overwrite").parquet(f"{stage}/snapshot")
+            snapshot.write.mode("overwrite").parquet(f"{stage}/snapshot")
             snap = open_versions(spark.read.parquet(f"{stage}/snapshot"), run_at)
         if not allow_empty and snap.limit(1).count() == 0:
             raise ValueError(f"refusing an empty snapshot for run at {run_at}")
@@ -408,9 +391,8 @@ def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
     if missing:
         keyed = crawl_keyed(raw.where(F.col("scraped_at").isin(missing))).withColumn(
             "crawl", crawl_key(F.col("scraped_at")))
-        with interpreted_stages(spark):
-            (enrich(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("crawl").parquet(prepared))
+        (enrich(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("crawl").parquet(prepared))
     if counts is None:
         tags = [_crawl_text(c) for c in pending]
         parts = spark.read.parquet(prepared).where(F.col("crawl").isin(tags))
@@ -422,7 +404,7 @@ def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
         snap = part.where(~F.col("blank")).drop("scraped_at", "blank", "key_rows")
         c = counts[crawl]
         results.append(store.apply(snap, text, c["rows_input"], c["rows_input"] - c["distinct_keys"], input_name,
-                                   materialized=True))
+                                   materialized=True, allow_empty=True))
     return results
 
 

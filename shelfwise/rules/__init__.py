@@ -1,6 +1 @@
-"""Ordered extraction rules that turn a listing title into attributes.
-
-Each module keeps its rules as plain data in the order they are tried and has
-one small builder that turns them into a Spark ``CASE`` chain or array
-expression, so enrichment runs inside the JVM with no Python step per row.
-"""
+"""Rules that read attributes out of listing titles, as native column expressions."""

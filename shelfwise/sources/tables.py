@@ -7,6 +7,7 @@ so Catalyst pushes column pruning and filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .. import schemas
 
@@ -26,10 +27,12 @@ def table_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, with its declared schema when it has one."""
-    reader = spark.read
-    if name in KNOWN:
-        reader = reader.schema(KNOWN[name])
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if name not in KNOWN:
+        return spark.read.parquet(path)
+    # Only columns that the files have: a declared one that is missing must be missed, not read as null.
+    held = set(spark.read.parquet(path).columns)
+    return spark.read.schema(StructType([f for f in KNOWN[name].fields if f.name in held])).parquet(path)
 
 
 def raw_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
-from ..operators.dedup import assign_ids, dedup_first_seen
+from ..operators.dedup import dedup_first_seen, number_rows
 from ..session import path_exists, stream_source_path
 from ..sources.pages import listings_from_cells, parse_pages, read_crawl_snapshots, write_crawl_snapshots
 
@@ -40,7 +40,7 @@ def snapshots_from_landed(landed: DataFrame) -> DataFrame:
     crawl = pages.select("page_id", day.alias("_day")).join(starts, "_day").select("page_id", "scraped_at")
     listings = listings_from_cells(landed.drop("fetched_at")).join(crawl, "page_id")
     first = dedup_first_seen(listings, ["scraped_at"], ["page_id", "row_pos"], ["product_name", "price_raw"])
-    return assign_ids(first, ["page_id", "row_pos"], group=["scraped_at"], id_col="raw_id").select(
+    return number_rows(first, "page_id", ["row_pos"], ["scraped_at"], "raw_id").select(
         "scraped_at", "raw_id", "product_name", "price_raw")
 
 
