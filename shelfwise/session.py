@@ -37,6 +37,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # The place of each column call in Python is not looked up; it costs seconds for the title rules.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
