@@ -153,6 +153,8 @@ def segment_some(vocabulary: Vocabulary, parts: list[str]) -> Segmented:
     final = np.cumsum(sizes + 1) - 1
     first = final - sizes
     offset = np.arange(len(letters)) - np.repeat(first, sizes + 1)
+    if offset.max(initial=0) < 1 << 15:
+        offset = offset.astype(np.int16)  # sorts much faster
     inside = np.ones(len(letters), bool)
     inside[final] = False
     # Follow the beginnings of pieces from every character at once.
@@ -226,7 +228,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
     one and where it differs (``dropped`` ids from position ``at`` on are replaced).  Null and empty texts have no ids,
     repeated rows stay, other columns are ignored and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     change = pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])
     others_type = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
@@ -234,7 +235,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
         """The following segmentations of one text; only the parts that are cheapest to change can take part."""
         cheap = np.sort(np.argsort(known.loss[held], kind="stable")[:best - 1])
         own = [(known.score[k], tuple(known.ids[known.ends[k]:known.ends[k + 1]].tolist())) for k in held[cheap]]
-        ways = [segmentations(shared.value, parts[k], best) for k in held[cheap]]
+        ways = [segmentations(vocabulary, parts[k], best) for k in held[cheap]]
         at, total = np.concatenate([[0], np.cumsum(np.diff(known.ends)[held])]), known.score[held].sum()
         return [{"score": total - loss, "changes": [{"at": at[cheap[k]], "dropped": len(own[k][1]), "ids": new} for k, new in changes.items()]}
                 for loss, changes in next_best(own, ways, best - 1)]
@@ -248,7 +249,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
                 found = PART.findall(" " + text.as_py()) if len(text.as_py()) else []
                 texts.append(np.fromiter(map(index.__getitem__, found), np.int64, len(found)))
             parts = list(index)
-            known = segment_all(shared.value, parts)
+            known = segment_all(vocabulary, parts)
             others = [runners_up(parts, held, known) if len(held) and best > 1 else [] for held in texts]
             counts = np.diff(known.ends)
             ids = [known.ids[np.repeat(known.ends[held] - np.cumsum(counts[held]) + counts[held], counts[held]) + np.arange(counts[held].sum())]
@@ -266,12 +267,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``text_crc32``, ``n_pieces``, ``score`` and the ``text`` read back from ``ids`` for every encoded row."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(3)
-            texts = [shared.value.decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids]
+            texts = [vocabulary.decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([len(x) for x in ids], pa.int64()), pa.array(texts, pa.string())],
                                              ["doc_id", "text_crc32", "score", "n_pieces", "text"])
 

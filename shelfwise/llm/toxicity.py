@@ -189,10 +189,8 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
 
     Null texts count as empty and get the score of a text without words; repeated rows stay; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain, cache = shared.value, {}
+        cache: dict[bytes, float] = {}
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             texts, weights, lengths = batch.column(1), [], []
