@@ -18,7 +18,7 @@ from . import schemas
 from .functions import columns as C
 from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
-from .plans import catalog, changes, market
+from .plans import catalog, changes, market, prices
 from .rules import brand, titles
 from .session import fingerprint, path_exists, work_dir
 from .sources import export, pages
@@ -215,6 +215,35 @@ def run_counters(spark: SparkSession, root: str) -> DataFrame:
         "discontinued", "unchanged")
 
 
+def price_drop_watch(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
+    """Price drops between the last two crawls; none when there are fewer."""
+    store = replayed_catalog(spark, root)
+    crawls = [r["run_at"] for r in store.committed()]
+    versions = store.versions()
+    return prices.price_drop_watch(versions if crawls[1:] else versions.limit(0), *(crawls[-2:] if crawls[1:] else (None, None)), min_share)
+
+
+def discount_audit(spark: SparkSession, root: str) -> DataFrame:
+    return prices.discount_audit(replayed_catalog(spark, root).versions())
+
+
+def price_tier_volatility(spark: SparkSession, root: str) -> DataFrame:
+    store = replayed_catalog(spark, root)
+    return prices.price_tier_volatility(store.versions(), [r["run_at"] for r in store.committed()])
+
+
+def retitled_products(spark: SparkSession, root: str) -> DataFrame:
+    return prices.retitled_products(replayed_catalog(spark, root).versions())
+
+
+def series_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality.series_price_trend(quality.plausible_snapshots(_raw(spark, root), _enricher(spark, root)))
+
+
+def unmatched_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_rule_coverage(quality.plausible_snapshots(_raw(spark, root), _enricher(spark, root)))
+
+
 def multi_active_keys(spark: SparkSession, root: str) -> DataFrame:
     return catalog.multi_active_keys(replayed_catalog(spark, root).versions())
 
