@@ -15,8 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The model is fitted on at most this many labelled documents, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
@@ -27,6 +29,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # A form is a feature from this log ratio of its document rates on, and marks a word as toxic from the second on.
 FEATURE_RATIO, MARKER_RATIO, LEAST_DOCUMENTS = 1.0, 3.0, 4
 CACHED_WORDS = 400_000
+# Bytes of text that a task scores in one step.
+TEXT_AT_ONCE = 1 << 21
 
 
 def forms(word: str) -> list[str]:
@@ -184,16 +188,31 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
     return rows.select("doc_id", "row.*").orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
 
 
-def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
-    """``doc_id``, ``score`` and ``spans`` (start, end in code points of toxic passages) for every row of ``docs``.
+def portions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts whose texts, after a first one of any length, take less than ``TEXT_AT_ONCE`` bytes."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+            yield batch.slice(start, end - start)
 
-    Null texts count as empty and get the score of a text without words; repeated rows stay; other columns are ignored.
+
+def score_rows(docs: DataFrame, chain: Chain, kept: list[int]) -> DataFrame:
+    """Score every row of ``docs`` by its ``text``.
+
+    Returns the columns at the positions ``kept``, named ``c0``, ``c1`` and so on by position, followed by ``score`` and
+    ``spans``.  Rows pass through the scoring task whole, so nothing has to be joined back.
     """
+    at = docs.columns.index("text")
+    fields = [T.StructField(f"c{k}", docs.schema[k].dataType) for k in kept]
+    schema = T.StructType(fields + T.StructType.fromDDL("score double, spans array<struct<start:int,end:int>>").fields)
+    names = schema.names
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict[bytes, float] = {}
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
-            texts, weights, lengths = batch.column(1), [], []
+        for batch in portions(batches, at):
+            texts, weights, lengths = batch.column(at), [], []
             for text in texts:
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
                 if len(cache) > CACHED_WORDS:
@@ -218,10 +237,18 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
                             found[-1]["next"] = hit
                 spans.append([{"start": x["start"], "end": x["end"]} for x in found])
                 start += n
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(spans, spans_type)], ["doc_id", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), pa.array(score), pa.array(spans, spans_type)], names)
+
+    return docs.toDF(*[f"c{k}" for k in range(len(docs.columns))]).mapInArrow(work, schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        work, "doc_id long, score double, spans array<struct<start:int,end:int>>")
+
+def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
+    """``doc_id``, ``score`` and ``spans`` (start, end in code points of toxic passages) for every row of ``docs``.
+
+    Null texts count as empty and get the score of a text without words; repeated rows stay; other columns are ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return score_rows(texts, chain, [0]).withColumnRenamed("c0", "doc_id")
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -235,6 +262,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Data
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the documents whose score reaches ``threshold``; columns are kept."""
-    rejected = toxicity(docs, labels, threshold).where("predicted = 1").select(F.col("doc_id").alias("toxic_doc_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["toxic_doc_id"], "left_anti")
+    """The rows of ``docs`` whose score stays below ``threshold``, with all their columns; each row is judged by itself."""
+    scored = score_rows(docs, train(training_sample(docs, labels)), list(range(len(docs.columns))))
+    return scored.where(F.col("score") < threshold).select(*[F.col(f"c{k}").alias(name) for k, name in enumerate(docs.columns)])

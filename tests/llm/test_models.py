@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,22 @@ def test_toxicity_on_held_out_rows(spark):
     judged = [r for r in out if r.held_out and r.doc_id < 5000]
     assert len(out) == 1201 and sum(r.predicted == (r.doc_id % 4 == 0) for r in judged) >= 0.97 * len(judged)
     assert all(0 <= r.score <= 1 for r in out)
+
+    # Rows keep all their columns, also one named like the score; repeated and null rows stay.
+    more = table.select("doc_id", F.lit("mine").alias("score"), "text")
+    more = more.union(more.where("doc_id in (1, 5000)"))
+    clean = toxicity.without_toxic(more, table.select("doc_id", "toxic"))
+    kept = [r.doc_id for r in clean.collect()]
+    assert clean.columns == ["doc_id", "score", "text"] and {r.score for r in clean.collect()} == {"mine"}
+    assert kept.count(1) == 2 and kept.count(5000) == 2
+    assert set(kept) == {r.doc_id for r in out if not r.predicted}
+    assert toxicity.without_toxic(more.limit(0), table.select("doc_id", "toxic")).count() == 0
+
+
+def test_long_texts_are_scored_in_portions(monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXT_AT_ONCE", 10)
+    texts = ["a" * 4, None, "b" * 25, "", "c" * 3, "d" * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    parts = [p.column(0).to_pylist() for p in toxicity.portions([batch, batch.slice(0, 0)], 0)]
+    assert sum(parts, []) == texts and len(parts) > 3
+    assert all(sum(len(t or "") for t in p[1:]) < 10 for p in parts)
