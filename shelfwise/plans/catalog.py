@@ -27,7 +27,7 @@ from .. import schemas
 from ..functions import columns as C
 from ..operators.dedup import conform_schema, crawl_keyed, latest_keyed, number_rows
 from ..operators.enrich import enrich_listings
-from ..session import path_exists
+from ..session import finished_tables, path_exists
 
 DEFAULT_RUN_AT = "2025-10-31T00:00:00Z"
 DISCONTINUED_NOTE = "no longer present in latest snapshot"
@@ -235,7 +235,10 @@ class CatalogStore:
         last = self.last_run() if last is None else last
         if last is None:
             return empty_versions(self.spark)
-        return self.spark.read.schema(schemas.VERSION).parquet(self.path("active", last["run_id"]))
+        run_id = int(last["run_id"])
+        fixed = finished_tables(self.spark, self.path("corrected", run_id))
+        path = f"{self.path('corrected', run_id)}/{fixed[-1]}" if fixed else self.path("active", run_id)
+        return self.spark.read.schema(schemas.VERSION).parquet(path)
 
     def history(self) -> DataFrame:
         return self._committed_partitions("history", schemas.VERSION)
@@ -491,32 +494,22 @@ def apply_price_corrections(active: DataFrame, corrections: DataFrame) -> DataFr
 
 
 def correct_store_prices(store: CatalogStore, corrections: DataFrame, tag: str) -> DataFrame:
-    """Rewrite the newest active partition with corrected prices; returns the corrected rows.
+    """Correct prices of the newest run's open versions; returns the corrected rows.
 
-    The corrected table is written beside the run first, then the two folders
-    swap names, so readers never see a half-written partition.
+    Each correction is a table of its own, numbered after those before it.  Readers take the newest one that was written
+    to its end, so a correction that stopped half way changes nothing and can be repeated.  One already made under the
+    same ``tag`` is not made again.
     """
-    spark = store.spark
     last = store.last_run()
     if last is None:
         raise ValueError("the catalogue has no committed run to correct")
-    run_id = int(last["run_id"])
-    staged = f"{store.path('_stage', run_id)}/corrected-{tag}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        apply_price_corrections(store.active(), corrections).write.mode("overwrite").parquet(staged)
-        fresh = f"{store.path('_stage', run_id)}/active-{tag}"
-        spark.read.parquet(staged).select(*schemas.VERSION_COLUMNS).write.mode("overwrite").parquet(fresh)
-        _swap(spark, fresh, store.path("active", run_id), f"{store.path('_stage', run_id)}/replaced-{tag}")
-    return spark.read.parquet(staged)
-
-
-def _swap(spark: SparkSession, fresh: str, live: str, retired: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    live_p, fresh_p, retired_p = (jvm.org.apache.hadoop.fs.Path(p) for p in (live, fresh, retired))
-    fs = live_p.getFileSystem(conf)
-    if not fs.rename(live_p, retired_p) or not fs.rename(fresh_p, live_p):
-        raise RuntimeError(f"could not replace {live}")
+    folder = store.path("corrected", int(last["run_id"]))
+    made = finished_tables(store.spark, folder)
+    name = next((m for m in made if m.partition("-")[2] == tag), None)
+    if name is None:
+        name = f"{len(made) + 1:06d}-{tag}"
+        apply_price_corrections(store.active(last), corrections).write.mode("overwrite").parquet(f"{folder}/{name}")
+    return store.spark.read.parquet(f"{folder}/{name}")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -100,6 +100,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` that were written to their end, in order of name."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts for ``path``.
 

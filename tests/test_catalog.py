@@ -74,6 +74,29 @@ def test_correct_prices_updates_in_place(spark, small):
     assert fixed.count() == jobs.catalog_refresh(spark, small).count()
 
 
+def test_interrupted_price_correction_leaves_the_catalogue_and_can_be_repeated(spark, tmp_path):
+    at = dt.datetime(2025, 9, 1, 1)
+    store = catalog.CatalogStore(spark, str(tmp_path / "cat"))
+    catalog.replay_history(spark, _raw(spark, [(1, "Dell Vostro 3430", 8_000_000, at), (2, "HP 14s", 5_000_000, at)]), store)
+    key = store.active().where("product_name = 'HP 14s'").first().product_hash
+
+    def fix(number, price):
+        return spark.createDataFrame([(number, key, price, at)], "correction_id long, product_hash string, price_raw long, corrected_at timestamp")
+
+    def prices():
+        return sorted(r.price_raw for r in store.active().collect())
+
+    broken = fix(1, 6_000_000).withColumn("price_raw", F.raise_error(F.lit("lost")).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        catalog.correct_store_prices(store, broken, "first")
+    assert prices() == [5_000_000, 8_000_000]
+    assert catalog.correct_store_prices(store, fix(1, 6_000_000), "first").where("corrected").count() == 1
+    assert prices() == [6_000_000, 8_000_000]
+    catalog.correct_store_prices(store, fix(2, 7_000_000), "second")
+    catalog.correct_store_prices(store, fix(1, 6_000_000), "first")
+    assert prices() == [7_000_000, 8_000_000]
+
+
 def test_key_set_operations(spark):
     from shelfwise.plans.catalog import discontinued_products, key_difference, new_products
     active = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "product_hash string, v int")
