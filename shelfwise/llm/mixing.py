@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
 The mix is dealt out in blocks of equal word counts.  Sainte-Laguë apportionment gives each source a whole number of
-blocks for each output shard; which of a source's blocks are taken follows a seeded order.
+blocks for each output shard; which of a source's blocks are taken follows a seeded order.  Small sources are dealt in
+smaller blocks of their own, so that they near their targets however large the others are.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from ..session import stored
 WEIGHTS = (5, 2, 1)
 # Blocks that the whole mix is cut into; a source's share is met to within about one block.
 BLOCKS = 65536
+# A source's target is cut into at least this many blocks, or into single words.
+LEAST_BLOCKS = 128
 SHARDS = 64
 
 
@@ -44,31 +47,49 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return own.select("source", "source_size", "place", target.cast("double").alias("target"))
 
 
-def block_quotas(targets: DataFrame, seats: int, shards: int) -> DataFrame:
-    """Deal ``seats`` blocks by highest quotients ``target / (2 k + 1)``: one row per block, ``source``, ``k``, ``shard``.
+def with_blocks(targets: DataFrame, block: int) -> DataFrame:
+    """Add ``block_size``, the words in a block of each source, and ``n_blocks``; the last block may be shorter.
 
-    Blocks go to the shards in turn in the order of their quotients, so every shard gets nearly the same mix.
+    A source whose target is only a few blocks of ``block`` words gets smaller ones of its own.
     """
-    whole = Window.partitionBy(F.lit(0))
-    most = F.ceil(F.col("target") / F.sum("target").over(whole) * (seats + F.count("*").over(whole) / 2)) + 1
-    asked = targets.where("target > 0").withColumn("most", most).withColumn("k", F.explode(F.expr("sequence(0L, most)")))
+    own = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("target") / LEAST_BLOCKS))).cast("long")
+    return targets.withColumn("block_size", own).withColumn(
+        "n_blocks", F.expr("(source_size - 1) div block_size + 1"))
+
+
+def block_quotas(targets: DataFrame, block: int, shards: int, most: float) -> DataFrame:
+    """Deal blocks to the sources: one row per block dealt, ``source``, ``k``, ``shard``.
+
+    Whole blocks go by highest quotients ``target / (2 k + 1)``, and no source gets more than ``most`` times its blocks.
+    Sources with smaller blocks get as many as come nearest their target.  Blocks go to the shards in turn, so every
+    shard gets nearly the same mix.
+    """
+    every = Window.partitionBy(F.lit(0))
+    asked = targets.where(F.col("block_size") == block).withColumn("seats", F.round(F.sum("target").over(every) / block))
+    asked = asked.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(most * F.col("n_blocks")) - 1)))
     seat = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), "place", "k"))
-    return asked.withColumn("seat", seat).where(F.col("seat") <= seats).select(
+    whole = asked.withColumn("seat", seat).where(F.col("seat") <= F.col("seats")).select(
         "source", "k", ((F.col("seat") - 1) % shards).alias("shard"))
 
+    quota = F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")
+    small = targets.where(F.col("block_size") < block).withColumn("quota", quota)
+    earlier = F.sum("quota").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    small = small.withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("quota > 0").withColumn(
+        "k", F.explode(F.expr("sequence(0L, quota - 1)")))
+    return whole.union(small.select("source", "k", ((F.col("earlier") + F.col("k")) % shards).alias("shard")))
+
 
-def chosen_blocks(targets: DataFrame, block: int, seats: int, shards: int, seed: int) -> DataFrame:
+def chosen_blocks(targets: DataFrame, block: int, shards: int, most: float, seed: int) -> DataFrame:
     """Every block of every source: ``times`` it is taken and ``before``, the words taken from earlier blocks."""
-    quotas = block_quotas(targets, seats, shards).groupBy("source").agg(F.count("*").alias("quota"))
-    blocks = targets.where("source_size > 0").withColumn(
-        "block", F.explode(F.expr(f"sequence(0L, (source_size - 1) div {block})")))
+    targets = targets.where("source_size > 0")
+    quotas = block_quotas(targets, block, shards, most).groupBy("source").agg(F.count("*").alias("quota"))
+    blocks = targets.withColumn("block", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
     blocks = blocks.join(quotas.withColumnRenamed("source", "quota_source"),
                          F.col("source").eqNullSafe(F.col("quota_source")), "left")
-    count = F.count("*").over(Window.partitionBy("source"))
     rank = F.row_number().over(Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block"))
     quota = F.coalesce("quota", F.lit(0))
-    blocks = blocks.withColumn("times", F.floor((quota - rank + count) / count))
-    words = F.col("times") * F.least(F.lit(block), F.col("source_size") - F.col("block") * block)
+    blocks = blocks.withColumn("times", F.floor((quota - rank + F.col("n_blocks")) / F.col("n_blocks")))
+    words = F.col("times") * F.least("block_size", F.col("source_size") - F.col("block") * F.col("block_size"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return blocks.select("source", "block", "times", F.coalesce(F.sum(words).over(earlier), F.lit(0)).alias("before"))
 
@@ -87,18 +108,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
     asked = targets.agg(F.sum("target")).first()[0] or 0
     block = max(1, -(-int(asked) // blocks))
-    taken = stored(chosen_blocks(targets, block, round(asked / block), shards, seed), "mix-blocks")
+    targets = with_blocks(targets, block)
+    taken = stored(chosen_blocks(targets, block, shards, most, seed), "mix-blocks")
     rows = running_total(sizes.withColumn("part", F.shiftright("place_in_source", 50)), ["source"], "part",
                          ["place_in_source", "doc_id"], "size", "start")
-    rows = rows.join(targets.select(F.col("source").alias("s"), "source_size", "target"),
+    rows = rows.join(targets.select(F.col("source").alias("s"), "source_size", "target", "block_size"),
                      F.col("source").eqNullSafe(F.col("s"))).drop("s")
     end = F.col("start") + F.col("size")
-    rows = rows.withColumn("end", end).withColumn("first_block", F.floor(F.col("start") / block)).withColumn(
-        "last_block", F.floor((F.col("end") - 1) / block))
+    rows = rows.withColumn("end", end).withColumn("first_block", F.floor(F.col("start") / F.col("block_size"))).withColumn(
+        "last_block", F.floor((F.col("end") - 1) / F.col("block_size")))
     for at, word in (("first", "start"), ("last", "end")):
         side = taken.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("times"), F.col("before"))
         rows = rows.join(side, F.col("source").eqNullSafe(F.col("s")) & (F.col(f"{at}_block") == F.col("b")), "left")
-        upto = F.col("before") + F.col("times") * (F.col(word) - F.col("b") * block)
+        upto = F.col("before") + F.col("times") * (F.col(word) - F.col("b") * F.col("block_size"))
         rows = rows.withColumn(f"upto_{at}", upto).drop("s", "b", "times", "before")
     amount = F.when(F.col("size") > 0, F.col("upto_last") - F.col("upto_first")).otherwise(0)
     return rows.select("doc_id", "source", "size", "source_size", "target", amount.cast("long").alias("taken"))

@@ -107,6 +107,15 @@ def test_mix_meets_targets(spark, docs, none):
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_small_sources_meet_targets_beside_a_huge_one(spark):
+    docs = spark.range(2060).selectExpr("id doc_id", "repeat('w ', 100) text", "if(id < 2000, 'huge', concat('small', id % 20)) source")
+    rows = mixing.mix(docs, blocks=64).toPandas()
+    own = rows.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert ((own["taken"] - own["target"]).abs() <= 0.02 * own["target"]).all()
+    assert (rows["taken"] <= 2 * rows["size"]).all()
+    assert mixing.apply_mix(docs, blocks=64).where("source != 'huge'").select("doc_id").distinct().count() == 60
+
+
 def test_shards_are_even_and_slots_dense(spark, docs, none):
     many = spark.range(6000).selectExpr("id doc_id", "if(id % 3 = 0, 'same text', repeat('w', cast(id % 90 as int))) text")
     rows = sharding.assign_shards(many, 24).toPandas()
