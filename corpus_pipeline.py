@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every text, with the runners-up."""
+    """Piece ids of every text, with the runners-up and whether the ids decode to the text."""
     return pieces.encode(docs, pieces.load_vocabulary(pieces.default_model()))
 
 

@@ -32,10 +32,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """All documents encoded in pieces, with the next best segmentations."""
+    """All documents encoded in pieces, with the next best segmentations and whether the pieces decode to the text."""
     vocabulary = pieces.load_vocabulary(pieces.default_model())
     encoded = pieces.encode(scan_table(spark, root, "documents"), vocabulary)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "others")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "others", "reads_back")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

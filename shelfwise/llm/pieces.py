@@ -29,7 +29,7 @@ BYTE_COST = 20.0
 PARTS_AT_ONCE = 50_000
 CHARACTERS = 1 << 21  # more than the highest code point
 CHANGE = "struct<at:int,dropped:int,ids:array<int>>"
-ENCODED = f"doc_id long, text_crc32 long, ids array<int>, score double, others array<struct<score:double,changes:array<{CHANGE}>>>"
+ENCODED = f"doc_id long, text_crc32 long, ids array<int>, score double, others array<struct<score:double,changes:array<{CHANGE}>>>, reads_back boolean"
 
 
 @dataclass
@@ -51,7 +51,7 @@ class Vocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded as ``ids``."""
-        return b"".join([self.surface[k] for k in ids]).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 def default_model() -> str:
@@ -225,8 +225,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
     """The ``best`` segmentations of every whole text.
 
     Returns ``doc_id``, ``text_crc32``, ``ids`` and ``score`` of the best one, and ``others``: the score of each following
-    one and where it differs (``dropped`` ids from position ``at`` on are replaced).  Null and empty texts have no ids,
-    repeated rows stay, other columns are ignored and an empty table gives an empty result.
+    one and where it differs (``dropped`` ids from position ``at`` on are replaced).  ``reads_back`` tells whether the
+    ids, decoded, give the text again.  Null and empty texts have no ids, repeated rows stay, other columns are ignored
+    and an empty table gives an empty result.
     """
     change = pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])
     others_type = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
@@ -246,7 +247,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
             index.default_factory = index.__len__
             texts = []
             for text in batch.column(2):
-                found = PART.findall(" " + text.as_py()) if len(text.as_py()) else []
+                text = text.as_py()
+                found = PART.findall(" " + text) if text else []
                 texts.append(np.fromiter(map(index.__getitem__, found), np.int64, len(found)))
             parts = list(index)
             known = segment_all(vocabulary, parts)
@@ -254,12 +256,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, best: int = 3) -> DataFrame:
             counts = np.diff(known.ends)
             ids = [known.ids[np.repeat(known.ends[held] - np.cumsum(counts[held]) + counts[held], counts[held]) + np.arange(counts[held].sum())]
                    for held in texts]
+            reads_back = [vocabulary.decode(own.tolist()) == text.as_py() for own, text in zip(ids, batch.column(2))]
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]))),
-                 pa.array([known.score[held].sum() for held in texts], pa.float64()), pa.array(others, others_type)],
-                ["doc_id", "text_crc32", "ids", "score", "others"])
+                 pa.array([known.score[held].sum() for held in texts], pa.float64()), pa.array(others, others_type),
+                 pa.array(reads_back, pa.bool_())],
+                ["doc_id", "text_crc32", "ids", "score", "others", "reads_back"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), text.alias("text")).mapInArrow(work, ENCODED)

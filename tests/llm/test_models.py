@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -79,8 +81,12 @@ def test_pieces(spark):
         assert known.score[k] == pytest.approx(every[0][0])
         assert len(every) == 1 or known.loss[k] == pytest.approx(every[0][0] - every[1][0])
     texts = [None, "", " ", "Hello  world▁\n\n", "\x00 é漢\t", "long " * 9000]
-    encoded = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = pieces.encode(docs, vocabulary)
     assert {r.doc_id: r.text for r in pieces.decode(encoded, vocabulary).collect()} == {k: t or "" for k, t in enumerate(texts)}
+    assert all(r.reads_back for r in encoded.collect())
+    unreadable = replace(vocabulary, surface=[b"?"] * len(vocabulary.surface))
+    assert [r.doc_id for r in pieces.encode(docs, unreadable).where("reads_back").collect()] == [0, 1]
 
 
 def test_toxicity_on_held_out_rows(spark):
