@@ -39,8 +39,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of sources takes, with its source's size and target."""
-    return mixing.mix(scan_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    """How many words of each document a mix of sources takes, and for which shards, with its source's size and target."""
+    return mixing.mix(scan_table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -57,49 +57,46 @@ def with_blocks(targets: DataFrame, block: int) -> DataFrame:
         "n_blocks", F.expr("(source_size - 1) div block_size + 1"))
 
 
-def block_quotas(targets: DataFrame, block: int, shards: int, most: float) -> DataFrame:
-    """Deal blocks to the sources: one row per block dealt, ``source``, ``k``, ``shard``.
+def block_quotas(targets: DataFrame, block: int, most: float) -> DataFrame:
+    """How many blocks each source gives to the mix: ``place``, ``n_blocks`` and ``quota``.
 
     Whole blocks go by highest quotients ``target / (2 k + 1)``, and no source gets more than ``most`` times its blocks.
-    Sources with smaller blocks get as many as come nearest their target.  Blocks go to the shards in turn, so every
-    shard gets nearly the same mix.
+    Sources with smaller blocks get as many as come nearest their target.
     """
     every = Window.partitionBy(F.lit(0))
     asked = targets.where(F.col("block_size") == block).withColumn("seats", F.round(F.sum("target").over(every) / block))
     asked = asked.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(most * F.col("n_blocks")) - 1)))
     seat = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), "place", "k"))
-    whole = asked.withColumn("seat", seat).where(F.col("seat") <= F.col("seats")).select(
-        "source", "k", ((F.col("seat") - 1) % shards).alias("shard"))
-
-    quota = F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")
-    small = targets.where(F.col("block_size") < block).withColumn("quota", quota)
-    earlier = F.sum("quota").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    small = small.withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("quota > 0").withColumn(
-        "k", F.explode(F.expr("sequence(0L, quota - 1)")))
-    return whole.union(small.select("source", "k", ((F.col("earlier") + F.col("k")) % shards).alias("shard")))
+    whole = asked.withColumn("seat", seat).where(F.col("seat") <= F.col("seats")).groupBy("place", "n_blocks").agg(
+        F.count("*").alias("quota"))
+    nearest = F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")
+    return whole.union(targets.where(F.col("block_size") < block).select("place", "n_blocks", nearest.alias("quota")))
 
 
 def chosen_blocks(targets: DataFrame, block: int, shards: int, most: float, seed: int) -> DataFrame:
-    """Every block of every source: ``times`` it is taken and ``before``, the words taken from earlier blocks."""
+    """Every block of every source: ``place``, ``block`` and ``dealt_to``, the shards that take it, one for each time.
+
+    A source's quota goes to the shards in turn, so their shares of each source differ by one block at most.
+    """
     targets = targets.where("source_size > 0")
-    quotas = block_quotas(targets, block, shards, most).groupBy("source").agg(F.count("*").alias("quota"))
+    earlier = F.sum("quota").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    dealt = block_quotas(targets, block, most).withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("quota > 0")
+    dealt = dealt.withColumn("k", F.explode(F.expr("sequence(0L, quota - 1)"))).groupBy(
+        "place", (F.col("k") % F.col("n_blocks")).alias("turn")).agg(
+        F.sort_array(F.collect_list(((F.col("earlier") + F.col("k")) % shards).cast("int"))).alias("dealt_to"))
     blocks = targets.withColumn("block", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
-    blocks = blocks.join(quotas.withColumnRenamed("source", "quota_source"),
-                         F.col("source").eqNullSafe(F.col("quota_source")), "left")
-    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block"))
-    quota = F.coalesce("quota", F.lit(0))
-    blocks = blocks.withColumn("times", F.floor((quota - rank + F.col("n_blocks")) / F.col("n_blocks")))
-    words = F.col("times") * F.least("block_size", F.col("source_size") - F.col("block") * F.col("block_size"))
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select("source", "block", "times", F.coalesce(F.sum(words).over(earlier), F.lit(0)).alias("before"))
+    turn = F.row_number().over(Window.partitionBy("place").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block")) - 1
+    return blocks.withColumn("turn", turn.cast("long")).join(dealt, ["place", "turn"], "left").select(
+        "place", "block", F.coalesce("dealt_to", F.expr("cast(array() as array<int>)")).alias("dealt_to"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
         blocks: int = BLOCKS, shards: int = SHARDS, seed: int = 17) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every row of ``docs``.
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``shards`` for every row of ``docs``.
 
     ``taken`` counts the words that the mix takes from a document, repeats included, and never passes ``most`` (a whole
-    number) times its size.  The same rows and seed give the same mix.  Null texts have size 0, a null source is a source,
+    number) times its size.  ``shards`` lists which stretches these are: ``words`` words from the document's word ``first``
+    (counted from 0) on go to ``shard``.  The same rows and seed give the same mix.  Null texts have size 0, a null source is a source,
     repeated rows count each, other columns are ignored and an empty table gives an empty result.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")))
@@ -110,20 +107,23 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     block = max(1, -(-int(asked) // blocks))
     targets = with_blocks(targets, block)
     taken = stored(chosen_blocks(targets, block, shards, most, seed), "mix-blocks")
-    rows = running_total(sizes.withColumn("part", F.shiftright("place_in_source", 50)), ["source"], "part",
-                         ["place_in_source", "doc_id"], "size", "start")
-    rows = rows.join(targets.select(F.col("source").alias("s"), "source_size", "target", "block_size"),
-                     F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    end = F.col("start") + F.col("size")
-    rows = rows.withColumn("end", end).withColumn("first_block", F.floor(F.col("start") / F.col("block_size"))).withColumn(
-        "last_block", F.floor((F.col("end") - 1) / F.col("block_size")))
-    for at, word in (("first", "start"), ("last", "end")):
-        side = taken.select(F.col("source").alias("s"), F.col("block").alias("b"), F.col("times"), F.col("before"))
-        rows = rows.join(side, F.col("source").eqNullSafe(F.col("s")) & (F.col(f"{at}_block") == F.col("b")), "left")
-        upto = F.col("before") + F.col("times") * (F.col(word) - F.col("b") * F.col("block_size"))
-        rows = rows.withColumn(f"upto_{at}", upto).drop("s", "b", "times", "before")
-    amount = F.when(F.col("size") > 0, F.col("upto_last") - F.col("upto_first")).otherwise(0)
-    return rows.select("doc_id", "source", "size", "source_size", "target", amount.cast("long").alias("taken"))
+    known = targets.select(F.col("source").alias("s"), "place", "source_size", "target", "block_size")
+    own = F.col("source").eqNullSafe(F.col("s"))
+    rows = running_total(sizes.where("size > 0").withColumn("part", F.shiftright("place_in_source", 50)), ["source"], "part",
+                         ["place_in_source", "doc_id"], "size", "start").join(known, own)
+    rows = rows.withColumn("block", F.explode(F.expr("sequence(start div block_size, (start + size - 1) div block_size)")))
+    first = F.greatest(F.col("block") * F.col("block_size") - F.col("start"), F.lit(0))
+    words = F.least((F.col("block") + 1) * F.col("block_size") - F.col("start"), "size") - first
+    rows = rows.join(taken, ["place", "block"]).withColumn("first", first).withColumn("words", words)
+    stretches = F.expr("transform(dealt_to, x -> struct(x as shard, first, words))")
+    # Rows with words of one source start at different places, so repeated rows stay apart.
+    rows = rows.groupBy("doc_id", "source", "size", "source_size", "target", "start").agg(
+        F.sum(F.col("words") * F.size("dealt_to")).alias("taken"),
+        F.array_sort(F.flatten(F.collect_list(stretches))).alias("shards")).drop("start")
+    wordless = sizes.where("size = 0").join(known, own).select(
+        "doc_id", "source", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"),
+        F.expr("cast(array() as array<struct<shard:int,first:bigint,words:bigint>>)").alias("shards"))
+    return rows.union(wordless)
 
 
 def apply_mix(docs: DataFrame, seed: int = 17, **options: float) -> DataFrame:

@@ -116,6 +116,20 @@ def test_small_sources_meet_targets_beside_a_huge_one(spark):
     assert mixing.apply_mix(docs, blocks=64).where("source != 'huge'").select("doc_id").distinct().count() == 60
 
 
+def test_every_shard_of_a_mix_gets_its_quota_of_each_source(spark):
+    docs = spark.range(600).selectExpr("id doc_id", "repeat('w ', 100) text", "if(id < 590, concat('large', id % 2), 'small') source")
+    rows = mixing.mix(docs, blocks=900, shards=8).collect()
+    words = Counter()
+    for r in rows:
+        assert r.taken == sum(s.words for s in r.shards) and all(0 <= s.first < s.first + s.words <= r.size for s in r.shards)
+        for s in r.shards:
+            words[r.source, s.shard] += s.words
+    for source, block in (("large0", 100), ("large1", 100), ("small", 15)):
+        own = [words[source, k] for k in range(8)]
+        target = next(r.target for r in rows if r.source == source)
+        assert all(abs(n - target / 8) <= 2 * block for n in own)
+
+
 def test_shards_are_even_and_slots_dense(spark, docs, none):
     many = spark.range(6000).selectExpr("id doc_id", "if(id % 3 = 0, 'same text', repeat('w', cast(id % 90 as int))) text")
     rows = sharding.assign_shards(many, 24).toPandas()
