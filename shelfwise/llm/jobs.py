@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import scan_table
-from . import mixing, pieces, quality, secret_scan, sharding, simhash, toxicity, vectors
+from . import infill, mixing, pieces, quality, secret_scan, sharding, simhash, text_classifier, toxicity, vectors
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,15 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of all documents, learned from the labelled ones."""
     return toxicity.toxicity(scan_table(spark, root, "documents"), scan_table(spark, root, "labels"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of all documents, learned from the labelled ones."""
+    return text_classifier.classify(scan_table(spark, root, "documents"), scan_table(spark, root, "labels"))
+
+
+def document_infill(spark: SparkSession, root: str) -> DataFrame:
+    """Form and lengths of all documents as fill-in-the-middle texts, with hashes of the new and the restored text."""
+    texts = infill.fill_in_middle(scan_table(spark, root, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(), 256).alias("restored_sha256"))
