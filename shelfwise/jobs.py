@@ -9,7 +9,6 @@ named after the inputs and parameters, and later jobs of the session reuse it.
 from __future__ import annotations
 
 import inspect
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,16 @@ from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
 from .plans import catalog, changes, market, prices
 from .rules import brand, titles
-from .session import fingerprint, path_exists, work_dir
+from .session import data_files, fingerprint, finished_tables, path_exists, work_dir, written_once
 from .sources import export, pages
+from .sources.growing import recorded_contents, table_identity
 from .sources.tables import scan_table, table_path
 
 RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
 # Bump when a change alters what committed work folders hold.
-LAYOUT = "catalog-v6"
+LAYOUT = "catalog-v7"
 
 REFRESH_COLUMNS = ["product_hash", "raw_id", "product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw",
                    "price_in_millions", "processed_at", "valid_from", "valid_to", "is_active"]
@@ -36,16 +36,18 @@ REPLAY_COLUMNS = ["product_hash", "valid_from", "valid_to", "is_active", "produc
 VIEW_COLUMNS = ["product_hash", "product_name", "brand", "price_raw", "price_in_millions"]
 
 
+RULES = (inspect.getsource(titles), inspect.getsource(brand))
+
+
 def input_tag(spark: SparkSession, root: str, *names: str) -> str:
-    """Identity of the input tables' files and of the title rules."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [inspect.getsource(titles), inspect.getsource(brand)]
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        for file in path.getFileSystem(conf).listStatus(path):
-            parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
-    return fingerprint(LAYOUT, *parts)
+    """Identity of the input tables' files and of the title rules: for work that is done over when a table changes."""
+    files = [data_files(spark, table_path(root, name)) for name in names]
+    return fingerprint(LAYOUT, *RULES, *[f"{path}:{state}" for held in files for path, state in sorted(held.items())])
+
+
+def table_tag(spark: SparkSession, root: str, *names: str) -> str:
+    """Identity of tables that grow, and of the title rules: for work that goes on when files are added."""
+    return fingerprint(LAYOUT, *RULES, *[table_identity(spark, root, name) for name in names])
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -56,11 +58,22 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Attributes of every distinct raw title, committed once per input and shared by the catalogue jobs."""
-    target = work_dir(spark, "titles", input_tag(spark, root, "products_raw"))
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        enrich.title_dictionary(_raw(spark, root)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Attributes of every distinct raw title, shared by the catalogue jobs.
+
+    When files were added to the table, only titles not seen before go through the rules, as a further part.
+    """
+    folder, tag = work_dir(spark, "titles", table_tag(spark, root, "products_raw")), input_tag(spark, root, "products_raw")
+    parts = [f"{folder}/{name}" for name in finished_tables(spark, folder)]
+
+    def new_titles() -> DataFrame:
+        titles = _raw(spark, root).select("product_name")
+        if parts:
+            known = spark.read.parquet(*parts)
+            titles = titles.distinct().join(known, titles["product_name"].eqNullSafe(known["title"]), "left_anti")
+        return enrich.title_dictionary(titles)
+
+    latest = written_once(spark, folder, tag, new_titles)
+    return spark.read.parquet(*{*parts, latest})
 
 
 def _enricher(spark: SparkSession, root: str):
@@ -78,9 +91,14 @@ def refreshed_catalog(spark: SparkSession, root: str, run_at: str = RUN_AT) -> c
 
 
 def replayed_catalog(spark: SparkSession, root: str) -> catalog.CatalogStore:
-    """The catalogue rebuilt by merging every crawl in time order (built once per input)."""
-    store = catalog.CatalogStore(spark, work_dir(spark, "replay", input_tag(spark, root, "products_raw")))
-    catalog.replay_history(spark, _raw(spark, root), store, enrich=_enricher(spark, root))
+    """The catalogue that every crawl was merged into in time order.
+
+    It belongs to the table and not to its present files: a crawl added to the table is one more run.
+    """
+    base = work_dir(spark, "replay", table_tag(spark, root, "products_raw"))
+    store = catalog.CatalogStore(spark, f"{base}/catalogue")
+    contents = recorded_contents(spark, root, "products_raw", f"{base}/files")
+    catalog.replay_history(spark, _raw(spark, root), store, contents=contents, enrich=lambda df: _enricher(spark, root)(df))
     return store
 
 
@@ -167,9 +185,9 @@ def page_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def observation_append(spark: SparkSession, root: str) -> DataFrame:
     """Append every parsed listing as an observation; pages already appended are skipped."""
-    target = work_dir(spark, "observations", input_tag(spark, root, "listing_pages"))
-    pages.append_observations(spark, _pages(spark, root), target, path_exists(spark, target))
-    return spark.read.parquet(target)
+    target = work_dir(spark, "observations", table_tag(spark, root, "listing_pages"))
+    pages.append_observations(spark, _pages(spark, root), target)
+    return pages.read_observations(spark, target)
 
 
 def csv_listing_load(spark: SparkSession, root: str, load_time: str = LOAD_TIME) -> DataFrame:
@@ -188,8 +206,7 @@ def catalog_history_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _last_classification(spark: SparkSession, root: str) -> DataFrame:
-    store = replayed_catalog(spark, root)
-    return catalog.run_classification(store, int(store.last_run()["run_id"]))
+    return catalog.last_classification(replayed_catalog(spark, root))
 
 
 def classify_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +221,7 @@ def attribute_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_events(spark: SparkSession, root: str) -> DataFrame:
-    return replayed_catalog(spark, root).changes().select(
+    return replayed_catalog(spark, root).events().select(
         F.col("changed_at").alias("run_at"), "product_hash", "change_type", "old_price_raw", "new_price_raw",
         "old_name", "new_name")
 
@@ -280,11 +297,7 @@ def correct_prices(spark: SparkSession, root: str) -> DataFrame:
     store = catalog.CatalogStore(spark, work_dir(spark, "corrected", fingerprint(
         input_tag(spark, root, "products_raw", "price_corrections"), RUN_AT)))
     if store.last_run() is None:
-        snapshot = spark.read.parquet(base.path("_stage", 1) + "/snapshot")
-        first = base.committed()[0]
-        stats = json.loads(first["stats_json"])
-        store.apply(snapshot, RUN_AT, first["rows_input"], stats["duplicates_in_raw"], "products_raw",
-                    materialized=True)
+        store.adopt(base.active(), RUN_AT)
     corrections = scan_table(spark, root, "price_corrections")
     fixed = catalog.correct_store_prices(store, corrections, input_tag(spark, root, "price_corrections"))
     return fixed.select("product_hash", "product_name", "price_raw", "price_in_millions", "corrected")
@@ -487,7 +500,7 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     from .streaming.snapshots import run_snapshot_stream
-    base = work_dir(spark, "stream-snapshots", input_tag(spark, root, "products_raw", "snapshot_markers"))
+    base = work_dir(spark, "stream-snapshots", table_tag(spark, root, "products_raw", "snapshot_markers"))
     store = run_snapshot_stream(spark, table_path(root, "products_raw"), table_path(root, "snapshot_markers"), base,
                                 enrich=_enricher(spark, root))
     return store.versions().select(*REPLAY_COLUMNS)
@@ -495,5 +508,5 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     from .streaming.pages import run_page_stream
-    base = work_dir(spark, "stream-pages", input_tag(spark, root, "listing_pages"))
+    base = work_dir(spark, "stream-pages", table_tag(spark, root, "listing_pages"))
     return run_page_stream(spark, table_path(root, "listing_pages"), base)

@@ -1,24 +1,26 @@
 """The versioned catalogue: snapshots, the SCD2 merge, runs and replays.
 
-Storage is plain Parquet under one root folder, one partition per run:
+A catalogue is a log.  Each run adds files under one root folder and never changes earlier ones:
 
-``active/run_id=N``   open versions after run N (the whole open catalogue)
-``history/run_id=N``  versions closed by run N, with their old values
-``changes/run_id=N``  one event per new, changed or vanished key of run N
-``ledger/run_id=N``   one row per run, written last: the commit marker
+``changes/``  one row per product key that the run changed: the version it closed and the one it opened
+``ledger/``   one row per run, written last: the commit marker
+``open/``     all open versions after a run, saved from time to time
 
-Readers only trust runs that have a ledger row, so a run that dies half way is
-invisible and its retry overwrites the same run id.  Each merge is one full
-outer join of the open catalogue with the snapshot on ``product_hash``; the
-join result is written once and every output is derived from that file.
+What a run writes grows with its changes.  The open versions are the newest saved ones with the later changes applied;
+they are saved again when more changes have piled up than twice the open versions.
+
+A ledger row names the run that it follows.  The catalogue is the chain of runs that ends with the newest one, so going
+back to an earlier run is one more ledger row, and a run that dies half way is invisible.  A catalogue has one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +29,18 @@ from .. import schemas
 from ..functions import columns as C
 from ..operators.dedup import conform_schema, crawl_keyed, latest_keyed, number_rows
 from ..operators.enrich import enrich_listings
-from ..session import finished_tables, path_exists
+from ..session import finished_tables, fingerprint, written_once
+from ..sources.growing import content_texts, crawl_sums
 
 DEFAULT_RUN_AT = "2025-10-31T00:00:00Z"
-DISCONTINUED_NOTE = "no longer present in latest snapshot"
+VANISHED_NOTE = "missing from this crawl"
 # Columns compared between the open version and the snapshot row.
 TRACKED_COLUMNS = ["product_name", *schemas.ATTRIBUTE_COLUMNS, "price_raw"]
 # Events are numbered in this class order, then by key.
 EVENT_ORDER = {"discontinued": 0, "new": 1, "price_update": 2, "attribute_update": 3}
+CHANGE_COUNTERS = ("new_products", "price_updates", "attribute_updates", "discontinued")
+# Open versions are saved once this many times as many changes have been logged since they were saved last.
+SAVE_AFTER = 2
 
 
 def ts(value: str | Column) -> Column:
@@ -46,10 +52,11 @@ def ts(value: str | Column) -> Column:
 
 
 def input_counters(keyed: DataFrame) -> DataFrame:
-    """rows_input and distinct_keys from keyed groups (per crawl when a ``scraped_at`` column is present)."""
+    """rows_input, distinct_keys and listings (keys with a title) from keyed groups (per crawl when a ``scraped_at`` column is present)."""
     group = ["scraped_at"] if "scraped_at" in keyed.columns else []
     return keyed.groupBy(*group).agg(F.sum("key_rows").cast("bigint").alias("rows_input"),
-                                     F.count(F.lit(1)).alias("distinct_keys"))
+                                     F.count(F.lit(1)).alias("distinct_keys"),
+                                     F.count_if(~F.col("blank")).alias("listings"))
 
 
 def open_versions(snapshot: DataFrame, run_at: str | Column) -> DataFrame:
@@ -110,75 +117,67 @@ def classify(active: DataFrame, snapshot: DataFrame, tracked: Sequence[str] = TR
                for c, d in differs.items()]
     diff_json = F.concat(F.lit("{"), F.concat_ws(",", *entries), F.lit("}"))
     details = (F.when(change_class == "new", F.to_json(F.struct(F.col("s.price_raw").alias("price_raw"))))
-               .when(change_class == "discontinued", F.lit(json.dumps({"note": DISCONTINUED_NOTE}, separators=(",", ":"))))
+               .when(change_class == "discontinued", F.lit(json.dumps({"note": VANISHED_NOTE}, separators=(",", ":"))))
                .when(change_class.isin("price_update", "attribute_update"), diff_json))
     return joined.select("product_hash", "a", "s", change_class.alias("change_class"), details.alias("details_json"))
 
 
-def closed_versions(classified: DataFrame, run_at: str | Column) -> DataFrame:
-    """Old versions closed by the run: changed and vanished keys."""
-    rows = classified.where(F.col("change_class").isin("price_update", "attribute_update", "discontinued"))
-    return rows.select(*[F.col(f"a.{c}").alias(c) for c in schemas.VERSION_COLUMNS]).withColumns({
-        "valid_to": ts(run_at), "is_active": F.lit(0)})
+def logged_changes(classified: DataFrame, run_id: int, run_at: str | Column) -> DataFrame:
+    """The rows a run adds to the log: changed keys with the version closed (``old``) and the version opened (``new``)."""
+    at, none = ts(run_at), F.lit(None).cast("timestamp")
+
+    def version(side: str, changed: dict[str, Column]) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct(*[changed.get(c, F.col(f"{side}.{c}")).alias(c)
+                                                          for c in schemas.VERSION_COLUMNS]))
 
+    closed = version("a", {"valid_to": at, "is_active": F.lit(0)})
+    opened = version("s", {"processed_at": at, "valid_from": at, "valid_to": none, "is_active": F.lit(1)})
+    return classified.where(F.col("change_class") != "unchanged").select(
+        F.lit(run_id).cast("bigint").alias("run_id"), at.alias("run_at"), "product_hash", "change_class", "details_json",
+        closed.alias("old"), opened.alias("new"))
 
-def next_active(classified: DataFrame, run_at: str | Column) -> DataFrame:
-    """Open versions after the run: untouched old ones plus those opened from the snapshot."""
-    kept = classified.where(F.col("change_class") == "unchanged").select(
-        *[F.col(f"a.{c}").alias(c) for c in schemas.VERSION_COLUMNS])
-    opened = classified.where(F.col("change_class").isin("new", "price_update", "attribute_update")).select(
-        *[F.col(f"s.{c}").alias(c) for c in schemas.VERSION_COLUMNS]).withColumns({
-            "valid_from": ts(run_at), "processed_at": ts(run_at),
-            "valid_to": F.lit(None).cast("timestamp"), "is_active": F.lit(1)})
-    return kept.unionByName(opened)
 
+def event_rows(changes: DataFrame) -> DataFrame:
+    """One event per changed key, from logged changes."""
+    return changes.where(F.col("change_class").isNotNull()).select(
+        "run_id", "product_hash", F.col("change_class").alias("change_type"), "details_json",
+        F.col("run_at").alias("changed_at"), F.col("old.product_name").alias("old_name"),
+        F.col("new.product_name").alias("new_name"), F.col("old.price_raw").alias("old_price_raw"),
+        F.col("new.price_raw").alias("new_price_raw"))
 
-def change_events(classified: DataFrame, run_id: int, run_at: str | Column, first_id: int) -> DataFrame:
-    """One event per changed key, numbered from ``first_id`` in class then key order."""
+
+def number_events(events: DataFrame) -> DataFrame:
+    """Add ``id``, counted from 1 in order of run, change class and key; later runs leave earlier ids as they are."""
     order = F.create_map(*[x for k, v in EVENT_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    events = classified.where(F.col("change_class") != "unchanged").select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "product_hash",
-        F.col("change_class").alias("change_type"),
-        "details_json",
-        ts(run_at).alias("changed_at"),
-        F.col("a.product_name").alias("old_name"),
-        F.col("s.product_name").alias("new_name"),
-        F.col("a.price_raw").alias("old_price_raw"),
-        F.col("s.price_raw").alias("new_price_raw"),
-        order[F.col("change_class")].alias("_class_order"),
-    )
-    part = F.concat(F.col("_class_order").cast("string"), F.left("product_hash", F.lit(3)))
-    numbered = number_rows(events.withColumn("_part", part), "_part", ["product_hash"], start=first_id)
+    part = F.format_string("%019d%d%s", "run_id", order[F.col("change_type")], F.left("product_hash", F.lit(3)))
+    numbered = number_rows(events.withColumn("_part", part), "_part", ["product_hash"])
     return numbered.select(*[f.name for f in schemas.CHANGE_EVENT.fields])
 
 
-def run_counters(classified: DataFrame) -> DataFrame:
+def run_counters(changes: DataFrame) -> DataFrame:
     """Counts of each change class: one row."""
     cls = F.col("change_class")
-    return classified.agg(
+    return changes.agg(
         F.count_if(cls == "new").alias("new_products"),
         F.count_if(cls == "price_update").alias("price_updates"),
         F.count_if(cls == "attribute_update").alias("attribute_updates"),
         F.count_if(cls == "discontinued").alias("discontinued"),
-        F.count_if(cls == "unchanged").alias("unchanged"),
     )
 
 
 def repair_active(active: DataFrame, run_at: str | Column) -> tuple[DataFrame, DataFrame]:
     """Where a key has several open versions keep the newest; return (kept, closed).
 
-    The newest is the one with the latest ``valid_from``, then the largest
-    ``raw_id``.  Written as an aggregate so a key with many open rows is not
-    sorted in one task.
+    The newest is the one with the latest ``valid_from``, then the largest ``raw_id``, then the largest value of the other
+    columns; of versions equal in all columns one stays and none is closed.  Written as an aggregate so a key with many
+    open rows is not sorted in one task.
     """
-    best = F.max(F.struct(F.col("valid_from"), F.col("raw_id"))).alias("_best")
-    newest = active.groupBy("product_hash").agg(best, F.count(F.lit(1)).alias("_n"))
-    tagged = active.join(newest.where(F.col("_n") > 1), "product_hash", "left")
-    is_newest = F.col("_best").isNull() | (
-        (F.col("valid_from").eqNullSafe(F.col("_best.valid_from"))) & F.col("raw_id").eqNullSafe(F.col("_best.raw_id")))
-    kept = tagged.where(is_newest).select(*schemas.VERSION_COLUMNS)
-    closed = tagged.where(~is_newest).select(*schemas.VERSION_COLUMNS).withColumns(
+    order = ["valid_from", "raw_id", *[c for c in schemas.VERSION_COLUMNS if c not in ("valid_from", "raw_id")]]
+    version = F.struct(*order)
+    newest = active.groupBy("product_hash").agg(F.max(version).alias("_best"))
+    kept = newest.select(*[F.col(f"_best.{c}").alias(c) for c in schemas.VERSION_COLUMNS])
+    marked = active.select(*schemas.VERSION_COLUMNS).distinct().join(newest, "product_hash")
+    closed = marked.where(version != F.col("_best")).select(*schemas.VERSION_COLUMNS).withColumns(
         {"valid_to": ts(run_at), "is_active": F.lit(0)})
     return kept, closed
 
@@ -202,117 +201,185 @@ class RunResult:
                 "run_at": self.run_at, **self.counters}
 
 
+@dataclass
+class Snapshot:
+    """One enriched row per product key of a crawl, and what is known of the rows it was made from."""
+
+    rows: DataFrame
+    run_at: str
+    rows_input: int
+    distinct_keys: int
+    listings: int
+    # Identity of the crawl's input rows; a run is repeated when it no longer holds.
+    content: str | None = None
+    # Where ``rows`` are stored, if they are.
+    stored_at: str | None = None
+
+
+VERSION_TYPE = schemas.VERSION.simpleString()
+CHANGE_SCHEMA = ("run_id bigint, run_at timestamp, product_hash string, change_class string, details_json string, "
+                 f"old {VERSION_TYPE}, new {VERSION_TYPE}")
+LEDGER_SCHEMA = ("run_id bigint, run_at timestamp, input_db string, rows_input bigint, stats_json string, "
+                 "follows bigint, content string, changes string, snapshot string")
+
+
 class CatalogStore:
-    """A versioned catalogue kept as Parquet partitions under ``root``."""
+    """A versioned catalogue kept as a log of Parquet tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str, run_id: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if run_id is None else f"{base}/run_id={run_id}"
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
 
     # -- reading committed state
 
-    def ledger(self) -> DataFrame:
-        if not path_exists(self.spark, self.path("ledger")):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA_NO_ID).parquet(self.path("ledger")).select(
-            *[f.name for f in LEDGER_SCHEMA.fields])
+    def _entries(self) -> dict[int, dict]:
+        """All ledger rows by run id; runs number in the thousands at most."""
+        names = finished_tables(self.spark, self.path("ledger"))
+        if not names:
+            return {}
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*[self.path("ledger", n) for n in names])
+        return {r["run_id"]: r.asDict() for r in rows.collect()}
+
+    @staticmethod
+    def _chain(entries: dict[int, dict]) -> list[dict]:
+        runs, at = [], max(entries, default=None)
+        while at is not None:
+            if entries[at]["run_at"] is not None:
+                runs.append(entries[at])
+            at = entries[at]["follows"]
+        return runs[::-1]
 
     def committed(self) -> list[dict]:
-        """Committed runs in run order (one small row per run)."""
-        rows = self.ledger().orderBy("run_id").collect()
-        return [r.asDict() for r in rows]
+        """The catalogue's runs in order."""
+        return self._chain(self._entries())
 
     def last_run(self) -> dict | None:
         runs = self.committed()
         return runs[-1] if runs else None
 
-    def active(self, last: dict | None = None) -> DataFrame:
-        """Open versions after the newest committed run (``last`` may pass that run's ledger row)."""
-        last = self.last_run() if last is None else last
-        if last is None:
-            return empty_versions(self.spark)
-        run_id = int(last["run_id"])
-        fixed = finished_tables(self.spark, self.path("corrected", run_id))
-        path = f"{self.path('corrected', run_id)}/{fixed[-1]}" if fixed else self.path("active", run_id)
-        return self.spark.read.schema(schemas.VERSION).parquet(path)
+    def ledger(self) -> DataFrame:
+        """The catalogue's runs in the columns of the run ledger."""
+        names = [f.name for f in schemas.ETL_RUNS.fields]
+        return self.spark.createDataFrame([tuple(r[n] for n in names) for r in self.committed()], schemas.ETL_RUNS)
+
+    def _changes(self, runs: Sequence[dict]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*[r["changes"] for r in runs])
+
+    def _saved(self, runs: Sequence[dict]) -> str | None:
+        """Name of the newest saved open versions that ``runs`` lead to; it begins with their run's id."""
+        ids = {r["run_id"] for r in runs}
+        return max((n for n in finished_tables(self.spark, self.path("open")) if int(n[:10]) in ids), default=None)
+
+    def active(self, runs: Sequence[dict] | None = None) -> DataFrame:
+        """Open versions after the newest run, or after the last of ``runs``, the first ones of the catalogue's."""
+        runs = self.committed() if runs is None else runs
+        saved = self._saved(runs)
+        later = [r for r in runs if saved is None or r["run_id"] > int(saved[:10])]
+        held = None if saved is None else self.spark.read.schema(schemas.VERSION).parquet(self.path("open", saved))
+        if not later:
+            return empty_versions(self.spark) if held is None else held
+        opened = self._changes(later).select("product_hash", "run_id", F.col("new").alias("version"))
+        if held is not None:
+            opened = opened.unionByName(held.select(
+                "product_hash", F.lit(0).cast("bigint").alias("run_id"), F.struct(*schemas.VERSION_COLUMNS).alias("version")))
+        newest = opened.groupBy("product_hash").agg(F.max_by("version", "run_id").alias("version"))
+        return newest.where(F.col("version").isNotNull()).select("version.*")
 
     def history(self) -> DataFrame:
-        return self._committed_partitions("history", schemas.VERSION)
+        """Closed versions."""
+        return self._changes(self.committed()).where(F.col("old").isNotNull()).select("old.*")
 
-    def changes(self) -> DataFrame:
-        return self._committed_partitions("changes", schemas.CHANGE_EVENT)
+    def events(self) -> DataFrame:
+        """One event per new, changed or vanished key of each run."""
+        return event_rows(self._changes(self.committed()))
 
-    def _committed_partitions(self, table: str, schema) -> DataFrame:
-        runs = [r["run_id"] for r in self.committed()]
-        paths = [self.path(table, r) for r in runs if path_exists(self.spark, self.path(table, r))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
-        return df
+    def changes(self) -> DataFrame:
+        """The change log: all events with their ids."""
+        return number_events(self.events())
 
     def versions(self) -> DataFrame:
         """Every version, open and closed, of the committed catalogue."""
         return self.active().unionByName(self.history())
 
-    # -- writing one run
-
-    def apply(self, snapshot: DataFrame, run_at: str, rows_input: int, duplicates: int,
-              input_name: str = "", allow_empty: bool = False,
-              tracked: Sequence[str] = TRACKED_COLUMNS, materialized: bool = False) -> RunResult:
-        """Merge one enriched snapshot as the next run and commit it.
-
-        The snapshot is written to the run's staging folder first unless it is
-        already ``materialized`` (read from files).
-        """
-        spark = self.spark
-        last = self.last_run()
-        run_id = 1 if last is None else int(last["run_id"]) + 1
-        first_event = 1 if last is None else int(last["events_through"]) + 1
-        stage = self.path("_stage", run_id)
-        if materialized:
-            snap = open_versions(snapshot, run_at)
-        else:
-            snapshot.write.mode("overwrite").parquet(f"{stage}/snapshot")
-            snap = open_versions(spark.read.parquet(f"{stage}/snapshot"), run_at)
-        if not allow_empty and snap.limit(1).count() == 0:
-            raise ValueError(f"refusing an empty snapshot for run at {run_at}")
-        active, repaired = repair_active(self.active(last) if last is not None else empty_versions(spark), run_at)
-        classify(active, snap, tracked).write.mode("overwrite").parquet(f"{stage}/classified")
-        classified = spark.read.parquet(f"{stage}/classified")
-        next_active(classified, run_at).write.mode("overwrite").parquet(self.path("active", run_id))
-        closed_versions(classified, run_at).unionByName(repaired).write.mode("overwrite").parquet(
-            self.path("history", run_id))
-        change_events(classified, run_id, run_at, first_event).write.mode("overwrite").parquet(
-            self.path("changes", run_id))
-        counts = run_counters(classified).collect()[0].asDict()
-        counts["duplicates_in_raw"] = int(duplicates)
-        n_events = sum(counts[k] for k in ("new_products", "price_updates", "attribute_updates", "discontinued"))
+    # -- writing
+
+    def _commit(self, run_id: int, follows: int | None, run_at: Column, rows_input: int = 0, stats: dict | None = None,
+                input_name: str = "", content: str | None = None, changes: str | None = None, snapshot: str | None = None) -> None:
+        row = self.spark.range(1, numPartitions=1).select(
+            F.lit(run_id).cast("bigint").alias("run_id"), run_at.alias("run_at"), F.lit(input_name).alias("input_db"),
+            F.lit(rows_input).cast("bigint").alias("rows_input"), F.lit(json.dumps(stats)).alias("stats_json"),
+            F.lit(follows).cast("bigint").alias("follows"), *[F.lit(v).cast("string").alias(k) for k, v in (
+                ("content", content), ("changes", changes), ("snapshot", snapshot))])
+        row.write.parquet(self.path("ledger", f"{run_id:010d}-{uuid.uuid4().hex}"))
+
+    def go_back(self, run: dict | None) -> None:
+        """Make ``run`` (one of :meth:`committed`, or None for none) the newest run; later ones no longer count."""
+        self._commit(max(self._entries(), default=0) + 1, run and run["run_id"], F.lit(None).cast("timestamp"))
+
+    def apply(self, snapshot: Snapshot, input_name: str = "", allow_empty: bool = False,
+              tracked: Sequence[str] = TRACKED_COLUMNS) -> RunResult:
+        """Merge one enriched snapshot as the next run and commit it."""
+        if not allow_empty and not snapshot.listings:
+            raise ValueError(f"refusing an empty snapshot for run at {snapshot.run_at}")
+        entries = self._entries()
+        runs, last = self._chain(entries), max(entries, default=0)
+        classified = classify(self.active(runs), open_versions(snapshot.rows, snapshot.run_at), tracked)
+        target = self.path("changes", f"{last + 1:010d}-{uuid.uuid4().hex}")
+        logged_changes(classified, last + 1, snapshot.run_at).write.parquet(target)
+        counts = run_counters(self.spark.read.schema(CHANGE_SCHEMA).parquet(target)).first().asDict()
+        counts["unchanged"] = snapshot.listings - sum(counts[k] for k in CHANGE_COUNTERS[:3])
+        counts["duplicates_in_raw"] = snapshot.rows_input - snapshot.distinct_keys
         stats = {k: int(counts[k]) for k in schemas.RUN_COUNTERS}
-        ledger_row = [(run_id, run_at, input_name, int(rows_input), json.dumps(stats), first_event + n_events - 1)]
-        spark.createDataFrame(ledger_row, "run_id bigint, run_at string, input_db string, rows_input bigint, "
-                                          "stats_json string, events_through bigint").select(
-            "run_id", F.to_timestamp(F.col("run_at")).alias("run_at"), "input_db", "rows_input", "stats_json", "events_through",
-        ).drop("run_id").coalesce(1).write.mode("overwrite").parquet(self.path("ledger", run_id))
-        return RunResult("ok", run_id, run_at, int(rows_input), stats)
-
-
-LEDGER_SCHEMA = schemas.T.StructType([
-    *schemas.ETL_RUNS.fields,
-    schemas.T.StructField("events_through", schemas.T.LongType()),
-])
-# On disk run_id is the partition column, so the data files hold the rest.
-LEDGER_SCHEMA_NO_ID = schemas.T.StructType([
-    schemas.T.StructField("run_at", schemas.T.TimestampType()),
-    schemas.T.StructField("input_db", schemas.T.StringType()),
-    schemas.T.StructField("rows_input", schemas.T.LongType()),
-    schemas.T.StructField("stats_json", schemas.T.StringType()),
-    schemas.T.StructField("events_through", schemas.T.LongType()),
-    schemas.T.StructField("run_id", schemas.T.LongType()),
-])
+        self._commit(last + 1, last or None, ts(snapshot.run_at), snapshot.rows_input, stats, input_name, snapshot.content,
+                     target, snapshot.stored_at)
+        self._save_if_due([*runs, {"run_id": last + 1, "stats_json": json.dumps(stats), "changes": target}])
+        return RunResult("ok", last + 1, snapshot.run_at, snapshot.rows_input, stats)
+
+    def _save_if_due(self, runs: list[dict]) -> None:
+        saved, logged, held = self._saved(runs), 0, 0
+        for run in runs:
+            stats = json.loads(run["stats_json"])
+            held += stats["new_products"] - stats["discontinued"]
+            if saved is None or run["run_id"] > int(saved[:10]):
+                logged += sum(stats[k] for k in CHANGE_COUNTERS)
+        if logged > SAVE_AFTER * held:
+            self.save_open(self.active(runs), runs[-1]["run_id"])
+
+    def save_open(self, versions: DataFrame | None = None, run_id: int | None = None, tag: str = "") -> str:
+        """Write the open versions after a run (default: the newest) as a table; the newest written to its end counts."""
+        run_id = self.last_run()["run_id"] if run_id is None else run_id
+        made = [n for n in finished_tables(self.spark, self.path("open")) if int(n[:10]) == run_id]
+        target = self.path("open", f"{run_id:010d}-{len(made) + 1:06d}-{tag or 'all'}-{uuid.uuid4().hex[:8]}")
+        (self.active() if versions is None else versions).select(*schemas.VERSION_COLUMNS).write.parquet(target)
+        return target
+
+    def adopt(self, versions: DataFrame, run_at: str) -> RunResult:
+        """Start this empty catalogue with versions kept elsewhere, such as another catalogue's or an export's.
+
+        Keys with several open versions are repaired first; what the repair closes goes to the history.
+        """
+        if self._entries():
+            raise ValueError("only an empty catalogue can take over versions")
+        kept, closed = repair_active(versions.where("is_active = 1"), run_at)
+        closed = versions.where("is_active = 0").select(*schemas.VERSION_COLUMNS).unionByName(closed)
+        version, none = F.struct(*schemas.VERSION_COLUMNS), F.lit(None).cast(VERSION_TYPE)
+        rows = kept.select("product_hash", none.alias("old"), version.alias("new")).unionByName(
+            closed.select("product_hash", version.alias("old"), none.alias("new")))
+        target = self.path("changes", f"{1:010d}-{uuid.uuid4().hex}")
+        rows.select(F.lit(1).cast("bigint").alias("run_id"), ts(run_at).alias("run_at"), "product_hash",
+                    F.lit(None).cast("string").alias("change_class"), F.lit(None).cast("string").alias("details_json"),
+                    "old", "new").write.parquet(target)
+        opened = self.spark.read.schema(CHANGE_SCHEMA).parquet(target).where(F.col("new").isNotNull()).select("new.*")
+        n = opened.count()
+        self.save_open(opened, 1)
+        stats = dict.fromkeys(schemas.RUN_COUNTERS, 0) | {"new_products": n}
+        self._commit(1, None, ts(run_at), n, stats, "adopted", None, target)
+        return RunResult("ok", 1, run_at, n, stats)
 
 
 def crawl_key(c: Column) -> Column:
@@ -351,14 +418,16 @@ def catalog_refresh(spark: SparkSession, raw: DataFrame, store: CatalogStore, ru
         return RunResult("ok", int(last["run_id"]), run_at, int(last["rows_input"]),
                          json.loads(last["stats_json"]), skipped=True)
     # One pass over the raw rows gives both the snapshot and the run's counters.
-    keyed_path = f"{store.root}/_keyed/{_crawl_text(driver_time(spark, run_at))}"
-    latest_keyed(raw, ts(run_at)).drop("scraped_at").write.mode("overwrite").parquet(keyed_path)
+    keyed_path = store.path("snapshots", uuid.uuid4().hex)
+    latest_keyed(raw, ts(run_at)).drop("scraped_at").write.parquet(keyed_path)
     keyed = spark.read.parquet(keyed_path)
-    totals = input_counters(keyed).collect()[0]
-    rows_input = int(totals["rows_input"] or 0)
-    snapshot = enrich(keyed.where(~F.col("blank")).drop("blank", "key_rows"))
-    return store.apply(snapshot, run_at, rows_input, rows_input - int(totals["distinct_keys"]), input_name,
-                       allow_empty)
+    totals = input_counters(keyed).first()
+    snapshot = Snapshot(enrich(keyed.where(~F.col("blank")).drop("blank", "key_rows")), run_at,
+                        int(totals["rows_input"] or 0), int(totals["distinct_keys"]), int(totals["listings"]))
+    result = store.apply(snapshot, input_name, allow_empty)
+    # Reports read a refreshed catalogue's open versions over and over.
+    store.save_open()
+    return result
 
 
 def driver_time(spark: SparkSession, run_at: str):
@@ -368,52 +437,57 @@ def driver_time(spark: SparkSession, run_at: str):
 
 def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
                    input_name: str = "products_raw", crawls: Sequence | None = None,
-                   counts: dict | None = None,
+                   contents: Mapping[datetime, str] | None = None,
                    enrich: Callable[[DataFrame], DataFrame] = enrich_listings) -> list[RunResult]:
-    """Run the merge once per crawl time in ascending order over the raw observations.
-
-    The snapshots of all crawls still to merge are keyed (with their input
-    counters) and enriched in one pass over the raw rows and written as one
-    partition per crawl; each run then reads its own partition.  Runs already
-    in the ledger are skipped, so a restarted replay continues where it
-    stopped.  ``crawls`` limits the runs to those crawl times; ``counts`` may
-    pass per-crawl rows_input and distinct_keys already known to the caller.
+    """Bring the catalogue to one run per crawl, in ascending time, over the raw observations.
+
+    Runs whose crawls still have the same rows stay.  From the first crawl on that is new, gone or has other rows than
+    when it was merged, the catalogue goes back and merges again, so a restarted replay continues where it stopped, an
+    added crawl costs one run and a late row costs the runs from its crawl on.
+
+    ``crawls`` limits the runs to those crawl times; ``contents`` passes a text per crawl that tells its rows, if the
+    caller has them.  The snapshots of all crawls still to merge are keyed and enriched in one pass over their raw rows
+    and written as one partition per crawl.
     """
-    if crawls is None:
-        # One value per crawl: a small list, read from a single pruned column.
-        crawls = [r[0] for r in raw.where(F.col("scraped_at").isNotNull()).select("scraped_at").distinct().collect()]
-    done = {_run_at_text(r["run_at"]) for r in store.committed()}
-    last = store.last_run()
-    last_text = _run_at_text(last["run_at"]) if last else None
-    pending = sorted(c for c in crawls
-                     if _run_at_text(c) not in done and (last_text is None or _run_at_text(c) > last_text))
+    contents = dict(content_texts(crawl_sums(raw).collect()) if contents is None else contents)
+    if crawls is not None:
+        contents = {c: v for c, v in contents.items() if c in set(crawls)}
+    wanted, runs = sorted(contents), store.committed()
+    same = 0
+    while same < min(len(runs), len(wanted)) and (runs[same]["run_at"], runs[same]["content"]) == (
+            wanted[same], contents[wanted[same]]):
+        same += 1
+    if same < len(runs):
+        store.go_back(runs[same - 1] if same else None)
+    pending = wanted[same:]
     if not pending:
         return []
-    prepared = f"{store.root}/_snapshots"
-    missing = [c for c in pending if not path_exists(spark, f"{prepared}/crawl={_crawl_text(c)}")]
-    if missing:
-        keyed = crawl_keyed(raw.where(F.col("scraped_at").isin(missing))).withColumn(
-            "crawl", crawl_key(F.col("scraped_at")))
-        (enrich(keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("crawl").parquet(prepared))
-    if counts is None:
-        tags = [_crawl_text(c) for c in pending]
-        parts = spark.read.parquet(prepared).where(F.col("crawl").isin(tags))
-        counts = {r["scraped_at"]: r for r in input_counters(parts).collect()}
+    def snapshots() -> DataFrame:
+        rows = crawl_keyed(raw.where(F.col("scraped_at").isin(pending)))
+        return enrich(rows.withColumn("crawl", crawl_key(F.col("scraped_at"))))
+
+    tag = fingerprint(*[f"{_crawl_text(c)}={contents[c]}" for c in pending])
+    prepared = written_once(spark, store.path("snapshots"), tag, snapshots, ["crawl"])
+    counts = {r["scraped_at"]: r for r in input_counters(spark.read.parquet(prepared)).collect()}
     results = []
     for crawl in pending:
-        text = _run_at_text(crawl)
-        part = spark.read.parquet(f"{prepared}/crawl={_crawl_text(crawl)}")
-        snap = part.where(~F.col("blank")).drop("scraped_at", "blank", "key_rows")
-        c = counts[crawl]
-        results.append(store.apply(snap, text, c["rows_input"], c["rows_input"] - c["distinct_keys"], input_name,
-                                   materialized=True, allow_empty=True))
+        part, n = f"{prepared}/crawl={_crawl_text(crawl)}", counts[crawl]
+        results.append(store.apply(Snapshot(
+            snapshot_rows(spark, part), _run_at_text(crawl), n["rows_input"], n["distinct_keys"], n["listings"],
+            contents[crawl], part), input_name, allow_empty=True))
     return results
 
 
-def run_classification(store: CatalogStore, run_id: int) -> DataFrame:
-    """The full outer join and change class a committed run merged with (kept with the run)."""
-    return store.spark.read.parquet(store.path("_stage", run_id) + "/classified")
+def snapshot_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A stored crawl snapshot without its blank titles."""
+    return spark.read.parquet(path).where(~F.col("blank")).drop("scraped_at", "blank", "key_rows")
+
+
+def last_classification(store: CatalogStore) -> DataFrame:
+    """The newest run's merge again: every key of the catalogue before it and of its crawl, with the change class."""
+    runs = store.committed()
+    new = open_versions(snapshot_rows(store.spark, runs[-1]["snapshot"]), _run_at_text(runs[-1]["run_at"]))
+    return classify(store.active(runs[:-1]), new)
 
 
 def ledger_counters(store: CatalogStore) -> DataFrame:
@@ -494,22 +568,20 @@ def apply_price_corrections(active: DataFrame, corrections: DataFrame) -> DataFr
 
 
 def correct_store_prices(store: CatalogStore, corrections: DataFrame, tag: str) -> DataFrame:
-    """Correct prices of the newest run's open versions; returns the corrected rows.
+    """Correct prices of the newest run's open versions; returns those versions, with ``corrected`` marking changed ones.
 
-    Each correction is a table of its own, numbered after those before it.  Readers take the newest one that was written
-    to its end, so a correction that stopped half way changes nothing and can be repeated.  One already made under the
-    same ``tag`` is not made again.
+    The corrected versions are saved as the open ones.  A correction that stopped half way changes nothing and can be
+    repeated; one already made under the same ``tag`` is not made again.
     """
     last = store.last_run()
     if last is None:
         raise ValueError("the catalogue has no committed run to correct")
-    folder = store.path("corrected", int(last["run_id"]))
-    made = finished_tables(store.spark, folder)
-    name = next((m for m in made if m.partition("-")[2] == tag), None)
-    if name is None:
-        name = f"{len(made) + 1:06d}-{tag}"
-        apply_price_corrections(store.active(last), corrections).write.mode("overwrite").parquet(f"{folder}/{name}")
-    return store.spark.read.parquet(f"{folder}/{name}")
+    name = f"{last['run_id']}-{tag}"
+    fixed = store.spark.read.parquet(written_once(
+        store.spark, store.path("corrected"), name, lambda: apply_price_corrections(store.active(), corrections)))
+    if not any(f"-{tag}-" in saved for saved in finished_tables(store.spark, store.path("open"))):
+        store.save_open(fixed, last["run_id"], tag)
+    return fixed
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,6 +108,29 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
+def written_once(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame],
+                 partition_by: Sequence[str] = ()) -> str:
+    """Path of the table ``name`` in ``folder``, which is made and written only if no earlier job did so to its end."""
+    made = [n for n in finished_tables(spark, folder) if n.rpartition(".")[0] == name]
+    if made:
+        return f"{folder}/{made[0]}"
+    path = f"{folder}/{name}.{uuid.uuid4().hex[:12]}"
+    make().write.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files below ``path`` with a text that changes when a file does: its size and time."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    files = {}
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return files
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts for ``path``.
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
-from ..operators.dedup import dedup_first_seen, number_rows
+from ..operators.dedup import dedup_first_seen
 from ..session import path_exists, stream_source_path
-from ..sources.pages import listings_from_cells, parse_pages, read_crawl_snapshots, write_crawl_snapshots
+from ..sources.pages import listings_from_cells, number_listings, parse_pages, read_crawl_snapshots, write_crawl_snapshots
 
 LANDED_SCHEMA = ("page_id bigint, fetched_at timestamp, has_table boolean, row_pos int, "
                  "name_text string, price_text string, day date")
@@ -39,9 +39,7 @@ def snapshots_from_landed(landed: DataFrame) -> DataFrame:
     starts = pages.groupBy(day.alias("_day")).agg(F.date_trunc("second", F.min("fetched_at")).alias("scraped_at"))
     crawl = pages.select("page_id", day.alias("_day")).join(starts, "_day").select("page_id", "scraped_at")
     listings = listings_from_cells(landed.drop("fetched_at")).join(crawl, "page_id")
-    first = dedup_first_seen(listings, ["scraped_at"], ["page_id", "row_pos"], ["product_name", "price_raw"])
-    return number_rows(first, "page_id", ["row_pos"], ["scraped_at"], "raw_id").select(
-        "scraped_at", "raw_id", "product_name", "price_raw")
+    return number_listings(dedup_first_seen(listings, ["scraped_at"], ["page_id", "row_pos"], ["product_name", "price_raw"]))
 
 
 def run_page_stream(spark: SparkSession, pages_path: str, base: str, available_now: bool = True) -> DataFrame:
