@@ -9,6 +9,7 @@ named after the inputs and parameters, and later jobs of the session reuse it.
 from __future__ import annotations
 
 import inspect
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,18 @@ from . import schemas
 from .functions import columns as C
 from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
-from .plans import catalog, changes, market, prices
+from .plans import catalog, changes, market, prices, reconcile
 from .rules import brand, titles
 from .session import data_files, fingerprint, finished_tables, path_exists, work_dir, written_once
 from .sources import export, pages
-from .sources.growing import recorded_contents, table_identity
+from .sources.growing import content_texts, crawl_sums, recorded_contents, table_identity
 from .sources.tables import scan_table, table_path
+from .sources.warehouse import Warehouse
 
 RUN_AT = catalog.DEFAULT_RUN_AT
 AS_OF = "2025-10-04T00:00:00Z"
 LOAD_TIME = "2025-10-25T00:00:00Z"
+INTERRUPTED_CRAWL = "2025-10-01T01:00:00Z"
 # Bump when a change alters what committed work folders hold.
 LAYOUT = "catalog-v7"
 
@@ -194,6 +197,16 @@ def csv_listing_load(spark: SparkSession, root: str, load_time: str = LOAD_TIME)
     return export.load_listing_export(scan_table(spark, root, "listing_export"), catalog.ts(load_time))
 
 
+def listing_file_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Load a list of listings from a CSV file and check it against the refreshed catalogue."""
+    folder = work_dir(spark, "listing-files", input_tag(spark, root, "listing_export"))
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        export.write_csv(scan_table(spark, root, "listing_export").coalesce(1), folder)
+    lines = export.read_listing_csv(spark, folder)
+    listings = export.load_listing_export(lines.where(F.col("unreadable").isNull()), catalog.ts(LOAD_TIME))
+    return reconcile.reconcile_listings(listings, refreshed_catalog(spark, root).active())
+
+
 # ---------------------------------------------------------------- catalogue runs
 
 
@@ -205,6 +218,43 @@ def catalog_history_replay(spark: SparkSession, root: str) -> DataFrame:
     return replayed_catalog(spark, root).versions().select(*REPLAY_COLUMNS)
 
 
+def catalog_update_run(spark: SparkSession, root: str) -> DataFrame:
+    """The production run: new pages in, merged catalogue, export and warehouse out.
+
+    The catalogue continues the replayed one.  Each page crawl later than its last run is one more run; earlier ones are
+    set aside.
+    """
+    crawls = page_listing_ingest(spark, root)
+    earlier = replayed_catalog(spark, root)
+    base = work_dir(spark, "production", table_tag(spark, root, "products_raw", "listing_pages"))
+    store = catalog.CatalogStore(spark, f"{base}/catalogue")
+    store.continue_from(earlier)
+    contents = {r["run_at"]: r["content"] for r in earlier.committed()}
+    new = {c: text for c, text in content_texts(crawl_sums(crawls).collect()).items() if not contents or c > max(contents)}
+    columns = ["raw_id", "product_name", "price_raw", "scraped_at"]
+    observations = _raw(spark, root).select(*columns).unionByName(crawls.select(*columns))
+    catalog.replay_history(spark, observations, store, "listing_pages", contents=contents | new,
+                           enrich=lambda df: _enricher(spark, root)(df))
+    warehouse, tag = Warehouse(spark, f"{base}/warehouse"), fingerprint(*sorted(f"{c}={t}" for c, t in (contents | new).items()))
+    if store.last_run() is not None and warehouse.current() != tag:
+        exported = export.read_csv(spark, _export_catalog(spark, store), schemas.VERSION)
+        warehouse.publish({"products_current": exported, "etl_runs": store.ledger(), "changes_log": store.changes()}, tag)
+    return store.versions().select(*[c for c in REPLAY_COLUMNS if c != "raw_id"])
+
+
+def crawl_withdrawal(spark: SparkSession, root: str, crawl: str = INTERRUPTED_CRAWL) -> DataFrame:
+    """The replayed catalogue without one bad crawl; ``repaired`` marks versions that it did not have before."""
+    earlier = replayed_catalog(spark, root)
+    store = catalog.CatalogStore(spark, work_dir(spark, "withdrawn", fingerprint(
+        table_tag(spark, root, "products_raw"), crawl)))
+    store.continue_from(earlier)
+    store.withdraw(crawl)
+    catalog.replay_history(spark, _raw(spark, root), store, enrich=lambda df: _enricher(spark, root)(df),
+                           contents={r["run_at"]: r["content"] for r in earlier.committed()})
+    return catalog.with_repairs(store.versions(), earlier.versions()).select(
+        *[c for c in REPLAY_COLUMNS if c != "raw_id"], "repaired")
+
+
 def _last_classification(spark: SparkSession, root: str) -> DataFrame:
     return catalog.last_classification(replayed_catalog(spark, root))
 
@@ -313,10 +363,9 @@ def lookup_product(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 
-def _export_catalog(spark: SparkSession, root: str) -> str:
-    """Write the active catalogue as headed CSV once per input; returns the folder."""
-    store = refreshed_catalog(spark, root)
-    target = work_dir(spark, "export", fingerprint(store.root, "csv"))
+def _export_catalog(spark: SparkSession, store: catalog.CatalogStore) -> str:
+    """Write the active catalogue as headed CSV once per run; returns the folder."""
+    target = f"{store.root}/export/{store.last_run()['run_id']}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
         export.write_csv(store.active().select(*schemas.VERSION_COLUMNS), target)
     return target
@@ -324,21 +373,32 @@ def _export_catalog(spark: SparkSession, root: str) -> str:
 
 def catalog_export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the active catalogue as headed CSV and return it read back."""
-    back = export.read_csv(spark, _export_catalog(spark, root), schemas.VERSION)
+    back = export.read_csv(spark, _export_catalog(spark, refreshed_catalog(spark, root)), schemas.VERSION)
     return back.select("product_hash", "product_name", "brand", "price_raw", "price_in_millions", "valid_from",
                        "is_active")
 
 
+def published(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse with the present catalogue export, run ledger, change log and market view."""
+    warehouse = Warehouse(spark, work_dir(spark, "warehouse", fingerprint(LAYOUT, root)))
+    tag = input_tag(spark, root, "products_raw", "etl_runs", "changes_log")
+    if warehouse.current() != tag:
+        store = refreshed_catalog(spark, root)
+        exported = export.read_csv(spark, _export_catalog(spark, store), schemas.VERSION)
+        warehouse.publish({"products_current": exported, "etl_runs": _runs(spark, root), "changes_log": _changes(spark, root),
+                           "market_view": market.market_view(store.active())}, tag)
+    return warehouse
+
+
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    counts = [warehouse.scan(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name in warehouse.tables()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the catalogue export, run ledger and change log; returns rows per published table."""
-    exported = export.read_csv(spark, _export_catalog(spark, root), schemas.VERSION)
-    warehouse = work_dir(spark, "warehouse", input_tag(spark, root, "products_raw", "etl_runs", "changes_log"))
-    export.publish_table(exported, warehouse, "products_current")
-    export.publish_table(scan_table(spark, root, "etl_runs"), warehouse, "etl_runs")
-    export.publish_table(scan_table(spark, root, "changes_log"), warehouse, "changes_log", ["run_id"])
-    counts = [export.scan_warehouse(spark, warehouse, t).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(t).alias("table"), "rows") for t in ("products_current", "etl_runs", "changes_log")]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    """Publish the catalogue export, run ledger, change log and market view; returns rows per published table."""
+    return table_sizes(published(spark, root))
 
 
 # ---------------------------------------------------------------- change feeds
@@ -356,16 +416,28 @@ def change_log_prices(spark: SparkSession, root: str) -> DataFrame:
     return changes.change_log_prices(_changes(spark, root))
 
 
+def _feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Change log, run ledger and market view as published."""
+    warehouse = published(spark, root)
+    return (warehouse.scan("changes_log"), warehouse.scan("etl_runs"),
+            warehouse.scan("market_view", ["product_hash", "product_name", "price_raw"]))
+
+
 def changes_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return changes.changes_enriched(_changes(spark, root), enriched_view(spark, root, []))
+    log, _, view = _feed(spark, root)
+    return changes.changes_enriched(log, view)
 
 
 def new_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return changes.new_arrivals(_changes(spark, root), _runs(spark, root), enriched_view(spark, root, []))
+    return changes.new_arrivals(*_feed(spark, root))
 
 
 def price_watch(spark: SparkSession, root: str) -> DataFrame:
-    return changes.price_watch(_changes(spark, root), _runs(spark, root), enriched_view(spark, root, []))
+    return changes.price_watch(*_feed(spark, root))
+
+
+def change_feed_report(spark: SparkSession, root: str) -> DataFrame:
+    return changes.change_feed_report(*_feed(spark, root))
 
 
 def run_ledger_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -29,17 +29,17 @@ BAND_COUNT = 10
 BAND_LABELS = ["< 5Jt", "5-10Jt", "10-15Jt", "15-20Jt", "20-25Jt",
                "25-30Jt", "30-35Jt", "35-40Jt", "40-45Jt", "> 45Jt"]
 
-# Display names of the product table's columns.
+# Headings of the product table.
 PRODUCT_LIST_COLUMNS = {
-    "product_name": "Product Name",
-    "brand": "Brand",
-    "series": "Series",
-    "processor_detail": "Processor",
-    "gpu": "GPU",
-    "ram": "RAM",
-    "storage": "Storage",
-    "display": "Display",
-    "price": "Price (Rp)",
+    "product_name": "Listing",
+    "brand": "Maker",
+    "series": "Product line",
+    "processor_detail": "CPU",
+    "gpu": "Graphics chip",
+    "ram": "Memory",
+    "storage": "Drive",
+    "display": "Screen size",
+    "price": "Price",
 }
 
 # Attributes counted by value_counts, in report order.
@@ -274,15 +274,15 @@ def describe_numeric(view: DataFrame, columns: Sequence[str] = ("price_raw", PRI
 
 def unmatched_rows(df: DataFrame, columns: Sequence[str] = ATTRIBUTE_COLUMNS, brand: str | None = None,
                    key: str = "product_hash") -> DataFrame:
-    """Rows an attribute's rules left at its unknown value, with the count per attribute."""
+    """Rows an attribute's rules left at its unknown value, with the count per attribute.
+
+    One pass gives a row for each unknown attribute; the counts are a single row that every task gets.
+    """
     rows = df if brand is None else df.where(F.col("brand") == brand)
-    hits = [rows.where(F.col(c) == SENTINELS[c]).select(F.lit(c).alias("attribute"), key, "brand", "product_name")
-            for c in columns]
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    counts = out.groupBy("attribute").agg(F.count(F.lit(1)).alias("unmatched"))
-    return out.join(counts, "attribute").orderBy("attribute", key)
+    unknown = [F.when(F.col(c) == SENTINELS[c], F.lit(c)) for c in columns]
+    counts = rows.agg(F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*map(F.count, unknown)))).scalar()
+    listed = rows.select(F.explode(F.array_compact(F.array(*unknown))).alias("attribute"), key, "brand", "product_name")
+    return listed.withColumn("unmatched", F.element_at(counts, F.col("attribute"))).orderBy("attribute", key)
 
 
 def unknown_by_brand(view: DataFrame) -> DataFrame:
@@ -304,27 +304,27 @@ def unknown_examples(view: DataFrame, per_brand: int = 3, width: int = 150, orde
         "brand", "example")
 
 
-# Phrase patterns of the rule-suggestion audit: a letters-only word followed by
-# one or two words of letters and digits.
-THREE_WORD_PHRASE = r"\b([a-z]+)\s+([a-z0-9]+)\s+([a-z0-9]+)\b"
-TWO_WORD_PHRASE = r"\b([a-z]+)\s+([a-z0-9]+)\b"
+def phrases(words: Column, lengths: Sequence[int] = (3, 2)) -> Column:
+    """Runs of neighbouring words that start with a word of letters only, with their place; longer runs come first."""
+    def runs(kind: int, n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))),
+                          lambda i: (i + n - 1 <= F.size(words)) & F.get(words, i - 1).rlike("^[a-z]+$"))
+        return F.transform(starts, lambda i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("pos"), F.array_join(F.slice(words, i, n), " ").alias("phrase")))
+
+    return F.concat(*[runs(kind, n) for kind, n in enumerate(lengths)])
 
 
 def suggest_rules(view: DataFrame, top_n: int = 5, order: str = "raw_id") -> DataFrame:
     """Most frequent two- and three-word phrases of unmatched titles per brand, with a candidate pattern.
 
-    Phrases are the non-overlapping matches of each pattern in the token text
-    of a title.  Ties go to the phrase seen first: title order, three-word
-    matches before two-word ones, then position.
+    Ties go to the phrase seen first: title order, three-word phrases before two-word ones, then position.
     """
     titles = view.where(F.col("series") == SENTINELS["series"]).select(
-        "brand", F.col(order).alias("_row"), "product_hash", C.token_text("product_name").alias("text"))
-    three = titles.select("brand", "_row", "product_hash", F.lit(0).alias("_kind"),
-                          F.posexplode(F.regexp_extract_all("text", F.lit(THREE_WORD_PHRASE), 0)).alias("_pos", "phrase"))
-    two = titles.select("brand", "_row", "product_hash", F.lit(1).alias("_kind"),
-                        F.posexplode(F.regexp_extract_all("text", F.lit(TWO_WORD_PHRASE), 0)).alias("_pos", "phrase"))
-    phrases = three.unionByName(two)
-    counts = phrases.groupBy("brand", "phrase").agg(
+        "brand", F.col(order).alias("_row"), "product_hash", F.split(C.token_text("product_name"), " ").alias("words"))
+    found = titles.select("brand", "_row", "product_hash", F.explode(phrases(F.col("words"))).alias("p")).select(
+        "brand", "_row", "product_hash", F.col("p.kind").alias("_kind"), F.col("p.pos").alias("_pos"), "p.phrase")
+    counts = found.groupBy("brand", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("_row", "product_hash", "_kind", "_pos")).alias("_first"))
     w = Window.partitionBy("brand").orderBy(F.col("n").desc(), F.col("_first"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
@@ -349,19 +349,51 @@ def sorted_listings(view: DataFrame, n: int = 20) -> DataFrame:
     return top.select(pos.alias("position"), "product_hash", "product_name", "brand", "price_raw").orderBy("position")
 
 
+# Width of the price ranges that a page is looked up in, and rows of a range that are sorted as they are.
+INDEX_WIDTH, SORTED_AT_ONCE = 100_000, 10_000
+
+
+def _place(rows: DataFrame, part: Column, start: int) -> tuple[object, int, int]:
+    """The part, in ascending order, that holds row number ``start``; the rows before it and in it."""
+    counts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1))).collect())
+    before = 0
+    for value, n in counts:
+        if start < before + n:
+            return value, before, n
+        before += n
+    return None, before, 0
+
+
+def rows_from(view: DataFrame, start: int) -> tuple[DataFrame, int]:
+    """Rows of ``view`` from shortly before row ``start`` of the order by price and key on, and how many come before them.
+
+    Rows are counted by price range, then inside a large range by price, then inside one frequent price by the beginning of
+    the key.  Plausible prices have a top, so each list of counts is short.
+    """
+    price, ranges, keys = F.col("price_raw"), F.floor(F.col("price_raw") / INDEX_WIDTH), F.substring("product_hash", 1, 3)
+    low, before, n = _place(view, ranges, start)
+    if n <= SORTED_AT_ONCE:
+        return view.where(price >= F.lit(low) * INDEX_WIDTH), before
+    exact, more, n = _place(view.where(ranges == low), price, start - before)
+    if n <= SORTED_AT_ONCE:
+        return view.where(price >= exact), before + more
+    first, rest, _ = _place(view.where(price == exact), keys, start - before - more)
+    return view.where((price > exact) | ((price == exact) & (keys >= first))), before + more + rest
+
+
 def paginate(view: DataFrame, page: int = 2, page_size: int = 25) -> DataFrame:
-    """One 1-based page of the price-sorted rows with row and page totals.
+    """One 1-based page of the price-sorted rows with row and page totals; rows have a price.
 
-    The page size is clamped to 10..1000 and a page outside 1..total_pages is
-    served as page 1.  Only ``page * page_size`` rows per task reach the final
-    merge (a top-k sort), whatever the size of the view.
+    The page size is clamped to 10..1000 and a page outside 1..total_pages is served as page 1.  Row counts by price range
+    lead to the page, so a deep page sorts no more rows than the first one.
     """
     size = max(10, min(1000, int(page_size)))
     total_rows = view.count()
     total_pages = max(1, -(-total_rows // size))
     served = page if 1 <= page <= total_pages else 1
     start = (served - 1) * size
-    rows = view.orderBy("price_raw", "product_hash").offset(start).limit(size)
+    near, before = rows_from(view, start) if start else (view, 0)
+    rows = near.orderBy("price_raw", "product_hash").offset(start - before).limit(size)
     pos = F.row_number().over(Window.orderBy("price_raw", "product_hash")) + F.lit(start)
     return rows.select(pos.cast("bigint").alias("row_number"), "product_hash", "product_name", "price_raw",
                        F.lit(served).cast("int").alias("page"), F.lit(total_rows).cast("bigint").alias("total_rows"),

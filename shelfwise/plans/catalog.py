@@ -5,6 +5,7 @@ A catalogue is a log.  Each run adds files under one root folder and never chang
 ``changes/``  one row per product key that the run changed: the version it closed and the one it opened
 ``ledger/``   one row per run, written last: the commit marker
 ``open/``     all open versions after a run, saved from time to time
+``withdrawn/`` crawls taken back out, which are never merged again
 
 What a run writes grows with its changes.  The open versions are the newest saved ones with the later changes applied;
 they are saved again when more changes have piled up than twice the open versions.
@@ -358,6 +359,24 @@ class CatalogStore:
         (self.active() if versions is None else versions).select(*schemas.VERSION_COLUMNS).write.parquet(target)
         return target
 
+    def continue_from(self, other: CatalogStore) -> None:
+        """Start this empty catalogue with the runs of ``other``, which it shares but never changes."""
+        names = finished_tables(self.spark, other.path("ledger"))
+        if names and not self._entries():
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*[other.path("ledger", n) for n in names])
+            rows.coalesce(1).write.parquet(self.path("ledger", f"{0:010d}-{uuid.uuid4().hex}"))
+
+    def withdrawn(self) -> set[datetime]:
+        """Crawls that were taken out of the catalogue."""
+        names = finished_tables(self.spark, self.path("withdrawn"))
+        paths = [self.path("withdrawn", n) for n in names]
+        return {r["crawl"] for r in self.spark.read.schema("crawl timestamp").parquet(*paths).collect()} if paths else set()
+
+    def withdraw(self, crawl: str) -> None:
+        """Take a crawl out at the next replay, and leave it out of all later ones; its raw rows stay where they are."""
+        at = ts(crawl).alias("crawl")
+        written_once(self.spark, self.path("withdrawn"), fingerprint(crawl), lambda: self.spark.range(1).select(at))
+
     def adopt(self, versions: DataFrame, run_at: str) -> RunResult:
         """Start this empty catalogue with versions kept elsewhere, such as another catalogue's or an export's.
 
@@ -450,8 +469,8 @@ def replay_history(spark: SparkSession, raw: DataFrame, store: CatalogStore,
     and written as one partition per crawl.
     """
     contents = dict(content_texts(crawl_sums(raw).collect()) if contents is None else contents)
-    if crawls is not None:
-        contents = {c: v for c, v in contents.items() if c in set(crawls)}
+    left_out = store.withdrawn()
+    contents = {c: v for c, v in contents.items() if c not in left_out and (crawls is None or c in crawls)}
     wanted, runs = sorted(contents), store.committed()
     same = 0
     while same < min(len(runs), len(wanted)) and (runs[same]["run_at"], runs[same]["content"]) == (
@@ -490,6 +509,14 @@ def last_classification(store: CatalogStore) -> DataFrame:
     return classify(store.active(runs[:-1]), new)
 
 
+def with_repairs(versions: DataFrame, before: DataFrame) -> DataFrame:
+    """``versions`` with ``repaired``: whether ``before`` has no version equal in key, interval, title and price."""
+    same = ["product_hash", "valid_from", "valid_to", "product_name", "price_raw"]
+    known = before.select(F.struct(*same).alias("known")).distinct()
+    matched = F.col("known").eqNullSafe(F.struct(*same)) & (F.col("known.product_hash") == F.col("product_hash"))
+    return versions.join(known, matched, "left").withColumn("repaired", F.col("known").isNull()).drop("known")
+
+
 def ledger_counters(store: CatalogStore) -> DataFrame:
     """One row per committed run: time, rows read and the six counters unpacked."""
     payload = F.try_parse_json("stats_json")

@@ -40,6 +40,16 @@ def test_paginate_clamps(spark):
     assert {(r.page, r.total_rows, r.total_pages) for r in page} == {(1, 30, 3)}
 
 
+def test_every_page_is_a_slice_of_the_order(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SORTED_AT_ONCE", 8)
+    rows = [(f"{k * 37 % 4096:03x}{k}", f"p{k}", "Acer", 900_000 if k % 3 else 850_000 + 7 * k, 0.9) for k in range(300)]
+    view = spark.createDataFrame(rows, VIEW)
+    order = [r[0] for r in sorted(rows, key=lambda r: (r[3], r[0]))]
+    for page in (1, 2, 9, 17, 30):
+        got = reports.paginate(view, page, 10).collect()
+        assert [(r.row_number, r.product_hash) for r in got] == list(enumerate(order, 1))[10 * page - 10:10 * page]
+
+
 def test_box_stats_interpolate(spark):
     out = reports.price_box_stats(_view(spark, [1.0, 2.0, 3.0, 4.0, 10.0, 10.0, 10.0, 10.0])).collect()
     acer = next(r for r in out if r.brand == "Acer")  # 1, 3, 10, 10
@@ -50,7 +60,7 @@ def test_suggest_rules_phrases(spark):
     rows = [("h1", "zyrex nova air one plus", "Zyrex", 1, 1.0, "Unknown", 1)]
     view = spark.createDataFrame(rows, VIEW + ", series string, raw_id bigint")
     got = [r.phrase for r in reports.suggest_rules(view).collect()]
-    assert set(got) == {"zyrex nova air", "zyrex nova", "air one"}
+    assert got == ["zyrex nova air", "nova air one", "air one plus", "zyrex nova", "nova air"]
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])

@@ -136,8 +136,9 @@ def test_suggest_rules(spark, table_set):
         for row_no, title in enumerate(group["product_name"]):
             text = re.sub(r"[^a-z0-9\-]", " ", title.lower())
             text = re.sub(r" +", " ", text).strip()
-            found = [(0, m.start(), m.group(0)) for m in re.finditer(r"\b([a-z]+)\s+([a-z0-9]+)\s+([a-z0-9]+)\b", text)]
-            found += [(1, m.start(), m.group(0)) for m in re.finditer(r"\b([a-z]+)\s+([a-z0-9]+)\b", text)]
+            words = text.split(" ")
+            found = [(kind, i, " ".join(words[i:i + n])) for kind, n in enumerate((3, 2)) for i in range(len(words) - n + 1)
+                     if re.fullmatch("[a-z]+", words[i])]
             for kind, pos, phrase in found:
                 counts[phrase] = counts.get(phrase, 0) + 1
                 first.setdefault(phrase, (row_no, kind, pos))

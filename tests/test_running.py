@@ -29,12 +29,13 @@ def test_ids_are_dense_and_keep_every_row(wide):
 
 
 def test_event_ids_never_repeat(wide):
-    part = "struct<product_name:string,price_raw:long>"
     rows = wide.range(200_000).select(
-        F.sha2(F.col("id").cast("string"), 256).alias("product_hash"), F.lit("new").alias("change_class"),
-        F.lit(None).cast("string").alias("details_json"), F.lit(None).cast(part).alias("a"), F.lit(None).cast(part).alias("s"))
-    events = catalog.change_events(rows, 1, "2025-09-01T00:00:00Z", 11)
-    assert events.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first() == (200_000, 200_000, 11, 200_010)
+        (F.col("id") % 2 + 1).alias("run_id"), F.sha2(F.col("id").cast("string"), 256).alias("product_hash"),
+        F.lit("new").alias("change_type"), *[F.lit(None).cast("string").alias(c) for c in (
+            "details_json", "changed_at", "old_name", "new_name", "old_price_raw", "new_price_raw")])
+    events = catalog.number_events(rows)
+    assert events.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first() == (200_000, 200_000, 1, 200_000)
+    assert events.where("run_id = 1").agg(F.max("id")).first()[0] == 100_000
 
 
 def test_quantiles_agree_with_numpy(spark):
