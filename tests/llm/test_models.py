@@ -38,22 +38,30 @@ def test_lists_apply_as_of_the_fetch(spark):
         (0, True), (1, False), (3, True), (3, True), (4, False), (4, False), (5, True)]
 
 
-def test_near_vectors_agree_with_all_pairs(spark):
+@pytest.mark.parametrize("label", ["int", "smallint", "string", "double"])
+def test_near_vectors_agree_with_all_pairs(spark, monkeypatch, label):
+    for name, small in (("BLOCK", 4), ("LEAF", 8), ("MOST_BLOCKS", 5)):
+        monkeypatch.setattr(vectors, name, small)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))
-    points = np.concatenate([base, base[:40] + 0.05 * rng.normal(size=(40, 8)), np.repeat(base[:1], 30, axis=0) + 0.01 * rng.normal(size=(30, 8))])
+    points = [*base, *(base[:40] + 0.05 * rng.normal(size=(40, 8))), *(np.repeat(base[:1], 30, axis=0) + 0.01 * rng.normal(size=(30, 8))),
+              *np.repeat(base[1:2], 50, axis=0), *np.repeat(base[2:7, :3], 3, axis=0)]  # equal vectors, and another length
     rows = [(k, [float(x) for x in p], k % 2) for k, p in enumerate(points)]
-    odd = [(500, None, 1), (501, [0.0] * 8, 1), (502, [float("nan")] * 8, 1), (503, rows[0][1], None)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
-    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()}
-    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-    side = np.arange(len(points)) % 2
-    near = (unit @ unit.T >= 0.98) & (side[:, None] == side[None, :]) & ~np.eye(len(points), dtype=bool)
+    odd = [(500, None, 1), (501, [0.0] * 8, 1), (502, [float("nan")] * 8, 1), (503, rows[0][1], None), (504, [0.0] * 8, 1),
+           (505, [], 1), (506, [float("inf")] * 8, 1), (507, [1.0] * 7 + [None], 1)]
+    table = spark.createDataFrame(rows + odd + rows[:1], "vec_id long, embedding array<double>, label int").withColumns(
+        {"label": F.col("label").cast(label), "point": F.lit("mine"), "n": F.lit(1)})
+    out = vectors.near_duplicate_vectors(table)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in out.collect()}
+    near = np.zeros((len(points), len(points)), bool)
+    for a, p in enumerate(points):
+        for b, q in enumerate(points):
+            near[a, b] = a != b and (a - b) % 2 == 0 and len(p) == len(q) and p @ q / np.linalg.norm(p) / np.linalg.norm(q) >= 0.98
     group = np.arange(len(points))
     for _ in points:
         group = np.minimum(group, np.where(near, group[None, :], 9999).min(axis=1))
-    assert got == {k: (int(near[k].sum()), int(group[k])) for k in range(len(points))} | {k: (0, k) for k in range(500, 504)}
-    assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+    assert got == {k: (int(near[k].sum()), int(group[k])) for k in range(len(points))} | {k: (0, k) for k in range(500, 508)}
+    assert out.count() == len(got) and vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
 def ways(vocabulary, part):
