@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 The mix is dealt out in blocks of equal word counts.  Sainte-Laguë apportionment gives each source a whole number of
-blocks for each output shard; which of a source's blocks are taken follows a seeded order.  Small sources are dealt in
-smaller blocks of their own, so that they near their targets however large the others are.
+blocks for each output shard; which of a source's blocks are taken follows a seeded order.  Sources of like size are dealt
+together, in blocks that suit them, so that small ones near their targets however large the others are.
 """
 
 from __future__ import annotations
@@ -50,37 +50,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 def with_blocks(targets: DataFrame, block: int) -> DataFrame:
     """Add ``block_size``, the words in a block of each source, and ``n_blocks``; the last block may be shorter.
 
-    A source whose target is only a few blocks of ``block`` words gets smaller ones of its own.
+    Block sizes are powers of two that cut a source's target in ``LEAST_BLOCKS`` blocks at least, and ``block`` at most.
     """
-    own = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("target") / LEAST_BLOCKS))).cast("long")
+    power = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(F.col("target") / LEAST_BLOCKS, F.lit(1.0)))))
+    own = F.least(F.lit(block), power).cast("long")
     return targets.withColumn("block_size", own).withColumn(
         "n_blocks", F.expr("(source_size - 1) div block_size + 1"))
 
 
-def block_quotas(targets: DataFrame, block: int, most: float) -> DataFrame:
+def block_quotas(targets: DataFrame, most: float) -> DataFrame:
     """How many blocks each source gives to the mix: ``place``, ``n_blocks`` and ``quota``.
 
-    Whole blocks go by highest quotients ``target / (2 k + 1)``, and no source gets more than ``most`` times its blocks.
-    Sources with smaller blocks get as many as come nearest their target.
+    Among the sources with blocks of one size, blocks go by highest quotients ``target / (2 k + 1)``, and no source gets more
+    than ``most`` times its own.
     """
-    every = Window.partitionBy(F.lit(0))
-    asked = targets.where(F.col("block_size") == block).withColumn("seats", F.round(F.sum("target").over(every) / block))
+    alike = Window.partitionBy("block_size")
+    asked = targets.withColumn("seats", F.round(F.sum("target").over(alike) / F.col("block_size")))
     asked = asked.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(most * F.col("n_blocks")) - 1)))
-    seat = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), "place", "k"))
-    whole = asked.withColumn("seat", seat).where(F.col("seat") <= F.col("seats")).groupBy("place", "n_blocks").agg(
+    seat = F.row_number().over(alike.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), "place", "k"))
+    return asked.withColumn("seat", seat).where(F.col("seat") <= F.col("seats")).groupBy("place", "n_blocks").agg(
         F.count("*").alias("quota"))
-    nearest = F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")
-    return whole.union(targets.where(F.col("block_size") < block).select("place", "n_blocks", nearest.alias("quota")))
 
 
-def chosen_blocks(targets: DataFrame, block: int, shards: int, most: float, seed: int) -> DataFrame:
+def chosen_blocks(targets: DataFrame, shards: int, most: float, seed: int) -> DataFrame:
     """Every block of every source: ``place``, ``block`` and ``dealt_to``, the shards that take it, one for each time.
 
     A source's quota goes to the shards in turn, so their shares of each source differ by one block at most.
     """
     targets = targets.where("source_size > 0")
     earlier = F.sum("quota").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    dealt = block_quotas(targets, block, most).withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("quota > 0")
+    dealt = block_quotas(targets, most).withColumn("earlier", F.coalesce(earlier, F.lit(0))).where("quota > 0")
     dealt = dealt.withColumn("k", F.explode(F.expr("sequence(0L, quota - 1)"))).groupBy(
         "place", (F.col("k") % F.col("n_blocks")).alias("turn")).agg(
         F.sort_array(F.collect_list(((F.col("earlier") + F.col("k")) % shards).cast("int"))).alias("dealt_to"))
@@ -106,7 +105,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     asked = targets.agg(F.sum("target")).first()[0] or 0
     block = max(1, -(-int(asked) // blocks))
     targets = with_blocks(targets, block)
-    taken = stored(chosen_blocks(targets, block, shards, most, seed), "mix-blocks")
+    taken = stored(chosen_blocks(targets, shards, most, seed), "mix-blocks")
     known = targets.select(F.col("source").alias("s"), "place", "source_size", "target", "block_size")
     own = F.col("source").eqNullSafe(F.col("s"))
     rows = running_total(sizes.where("size > 0").withColumn("part", F.shiftright("place_in_source", 50)), ["source"], "part",

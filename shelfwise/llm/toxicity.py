@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 # The model is fitted on at most this many labelled documents, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
-# The chain runs over stretches of this many words.
-STRETCH = 64
+# Words that one step of a pass over a chain covers at once are this far apart.
+STRIDE = 64
 EDGES = ".,!?;:#*$%&|<>\"'()[]{}"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # A form is a feature from this log ratio of its document rates on, and marks a word as toxic from the second on.
@@ -51,44 +51,62 @@ class Chain:
     def word_weight(self, word: str) -> float:
         return self.bias + sum(self.weights.get(f, 0.0) for f in forms(word))
 
-    def marginals(self, weights: np.ndarray) -> np.ndarray:
-        """Probability of being toxic for each word; ``weights`` has one column for each stretch."""
-        return chain_odds(np.exp(np.clip(weights, -30, 30)), np.exp(self.steps))[0]
+    def marginals(self, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Probability of being toxic for each word of texts laid end to end; ``first`` marks each text's first word."""
+        return chain_odds(np.exp(np.clip(weights, -30, 30)), first, np.exp(self.steps))[0]
 
 
-def chain_odds(emit: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def along(emit: np.ndarray, first: np.ndarray, into: float, out: float, stay: float) -> np.ndarray:
+    """Odds carried from word to word: ``x = emit * (into + stay * x) / (1 + out * x)``, and ``emit`` where ``first``.
+
+    Each word maps the odds before it by a 2 x 2 matrix.  The matrices of ``STRIDE`` words are multiplied up for all
+    stretches at once, which gives the odds at each stretch's start; then all stretches are filled in together.  The result
+    is that of a pass over the whole text.
+    """
+    columns = -(-len(emit) // STRIDE)
+    pad = columns * STRIDE - len(emit)
+    e = np.concatenate([emit, np.ones(pad)]).reshape(columns, STRIDE).T.copy()
+    new = np.concatenate([first, np.ones(pad, bool)]).reshape(columns, STRIDE).T.copy()
+    a, b, c, d = np.ones(columns), np.zeros(columns), np.zeros(columns), np.ones(columns)
+    for k in range(STRIDE):
+        low_a, low_b = c + out * a, d + out * b
+        a, b = e[k] * (stay * a + into * c), e[k] * (stay * b + into * d)
+        # A first word forgets what came before it.
+        a, b = np.where(new[k], 0, a), np.where(new[k], e[k], b)
+        c, d = np.where(new[k], 0, low_a), np.where(new[k], 1, low_b)
+        size = np.maximum(np.maximum(a, b), np.maximum(c, d))
+        a, b, c, d = a / size, b / size, c / size, d / size
+    x, starts = 0.0, []
+    for p, q, r, s in zip(a.tolist(), b.tolist(), c.tolist(), d.tolist()):
+        starts.append(x)
+        x = (p * x + q) / (r * x + s)
+    x, found = np.array(starts), np.empty_like(e)
+    for k in range(STRIDE):
+        x = found[k] = np.where(new[k], e[k], e[k] * (into + stay * x) / (1 + out * x))
+    return found.T.ravel()[:len(emit)]
+
+
+def chain_odds(emit: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over two states, kept as odds of toxic to clean.
 
-    ``emit`` are the odds of each word by itself, first word in the first row.  Returns the marginal probabilities and
-    the expected number of each kind of step.
+    ``emit`` are the odds of each word by itself, for texts laid end to end; ``first`` marks each text's first word.
+    Returns the marginal probabilities and the expected number of each kind of step.
     """
     into, out, stay = steps
-    ahead, back = np.empty_like(emit), np.ones_like(emit)
-    ahead[0] = emit[0]
-    for t in range(1, len(emit)):
-        ahead[t] = emit[t] * (into + ahead[t - 1] * stay) / (1 + ahead[t - 1] * out)
-    for t in range(len(emit) - 2, -1, -1):
-        coming = emit[t + 1] * back[t + 1]
-        back[t] = (out + stay * coming) / (1 + into * coming)
-    odds = ahead * back
-    coming = emit[1:] * back[1:]
-    parts = np.stack([into * coming, ahead[:-1] * out, ahead[:-1] * stay * coming])
-    return odds / (1 + odds), (parts / (1 + parts.sum(axis=0))).sum(axis=(1, 2))
-
-
-def stretches(values: np.ndarray, lengths: np.ndarray, fill: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lay the words of several texts into columns of ``STRETCH`` words; a new text starts a new column.
-
-    Also returns the place of each word in the flattened table.
-    """
-    columns = -(-lengths // STRETCH)
-    first = np.concatenate([[0], np.cumsum(columns)])
-    inside = np.arange(len(values)) - np.repeat(np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-    column = np.repeat(first[:-1], lengths) + inside // STRETCH
-    at = (inside % STRETCH) * first[-1] + column
-    table = np.full(STRETCH * int(first[-1]), fill)
-    table[at] = values
-    return table.reshape(STRETCH, -1), at
+    last = np.concatenate([first[1:], np.ones(min(1, len(first)), bool)])
+    ahead = along(emit, first, into, out, stay)
+    coming = along(emit[::-1], last[::-1], out, into, stay)[::-1]
+    odds = ahead * (coming / emit)
+    before, after = ahead[:-1][~first[1:]], coming[1:][~first[1:]]
+    parts = np.stack([into * after, before * out, before * stay * after])
+    return odds / (1 + odds), (parts / (1 + parts.sum(axis=0))).sum(axis=1)
+
+
+def first_words(lengths: np.ndarray) -> np.ndarray:
+    """Marks the first word of each text among the words of all of them; texts may have none."""
+    first = np.zeros(int(lengths.sum()), bool)
+    first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+    return first
 
 
 def document_evidence(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -122,15 +140,14 @@ def fit_chain(words: list[str], texts: list[np.ndarray], toxic: np.ndarray, roun
     weights[-1] = -5.0
     if not labels.any():
         return Chain({}, -5.0, steps, np.array([-5.0, 0, 0, 0]))
-    table, at = stretches(labels, lengths, 0.0)
-    wanted = np.array([((1 - table[:-1]) * table[1:]).sum(), (table[:-1] * (1 - table[1:])).sum(), (table[:-1] * table[1:]).sum()])
+    first = first_words(lengths)
+    before, after = labels[:-1][~first[1:]], labels[1:][~first[1:]]
+    wanted = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
     speed, size = np.zeros(len(weights) + 3), np.zeros(len(weights) + 3)
     for k in range(1, rounds + 1):  # Adam on the penalised likelihood
         by_form = weights[-1] + np.bincount(at_word, weights[at_feature], len(words))
-        grid = np.full(table.size, -30.0)
-        grid[at] = by_form[tokens]
-        p, expected = chain_odds(np.exp(np.clip(grid, -30, 30)).reshape(table.shape), np.exp(steps))
-        missing = np.bincount(tokens, labels - p.ravel()[at], len(words))
+        p, expected = chain_odds(np.exp(np.clip(by_form[tokens], -30, 30)), first, np.exp(steps))
+        missing = np.bincount(tokens, labels - p, len(words))
         slope = np.concatenate([np.bincount(at_feature, missing[at_word], len(features)), [missing.sum()], wanted - expected])
         slope -= 0.1 * np.concatenate([weights[:-1], [0], steps])
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
@@ -151,8 +168,7 @@ def fit_document_score(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def expected_toxic(chain: Chain, weights: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected toxic words of each text, and the marginal of every word."""
-    grid, at = stretches(weights, lengths, -30.0)
-    p = chain.marginals(grid).ravel()[at] if len(weights) else np.empty(0)
+    p = chain.marginals(weights, first_words(lengths)) if len(weights) else np.empty(0)
     ends = np.concatenate([[0], np.cumsum(lengths)])
     return np.diff(np.concatenate([[0.0], np.cumsum(p)])[ends]), p
 
@@ -254,7 +270,9 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every document with a chain trained on ``labels``: ``doc_id``, ``held_out``, ``score``, ``predicted``, ``spans``.
 
-    Only labels of documents that are not held out are used.  Without toxic labels every score is near 0.
+    Only labels of documents that are not held out are used.  Without toxic labels every score is near 0.  Null texts count as
+    empty and get the score of a text without words, repeated rows stay, other columns are ignored and an empty table gives
+    an empty result.
     """
     scored = score_documents(docs, train(training_sample(docs, labels)))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",

@@ -107,6 +107,21 @@ def test_mix_meets_targets(spark, docs, none):
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_blocks_go_by_highest_quotients(spark):
+    sizes = [(k, f"s{k:02d}", (k % 7 + 1) * 10 ** (k % 5 + 1) + k) for k in range(30)]
+    targets = mixing.with_blocks(mixing.source_targets(spark.createDataFrame(sizes, "doc_id long, source string, size long")), 2000)
+    rows, expected = targets.collect(), {}
+    for size in {r.block_size for r in rows}:
+        alike = sorted((r for r in rows if r.block_size == size), key=lambda r: r.place)
+        got = dict.fromkeys([r.place for r in alike], 0)
+        for _ in range(round(sum(r.target for r in alike) / size)):  # one block at a time to the highest quotient
+            able = [r for r in alike if got[r.place] < 2 * r.n_blocks]
+            got[max(able, key=lambda r: (r.target / (2 * got[r.place] + 1), -r.place)).place] += 1
+        expected |= {k: n for k, n in got.items() if n}
+    assert {r.place: r.quota for r in mixing.block_quotas(targets, 2.0).collect()} == expected
+    assert len({r.block_size for r in rows}) > 4
+
+
 def test_small_sources_meet_targets_beside_a_huge_one(spark):
     docs = spark.range(2060).selectExpr("id doc_id", "repeat('w ', 100) text", "if(id < 2000, 'huge', concat('small', id % 20)) source")
     rows = mixing.mix(docs, blocks=64).toPandas()

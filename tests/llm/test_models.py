@@ -97,6 +97,30 @@ def test_pieces(spark):
     assert [r.doc_id for r in pieces.encode(docs, unreadable).where("reads_back").collect()] == [0, 1]
 
 
+def test_marginals_agree_with_a_plain_pass_over_whole_texts():
+    rng = np.random.default_rng(6)
+    lengths = np.array([500, 1, 0, 63, 64, 65, 0, 2, 1300])
+    weights, steps = rng.normal(-1, 3, lengths.sum()), np.array([-2.0, 0.3, 1.5])
+    p, expected = toxicity.chain_odds(np.exp(weights), toxicity.first_words(lengths), np.exp(steps))
+    step = np.exp(np.array([[0, steps[0]], [steps[1], steps[2]]]))
+    wanted, counts, start = [], np.zeros((2, 2)), 0
+    for n in lengths:
+        emit = np.stack([np.ones(n), np.exp(weights[start:start + n])], axis=1)
+        start += n
+        ahead, back = emit.copy(), np.ones((n, 2))
+        for t in range(1, n):
+            ahead[t] = emit[t] * (ahead[t - 1] @ step)
+            ahead[t] /= ahead[t].sum()
+        for t in range(n - 2, -1, -1):
+            back[t] = step @ (emit[t + 1] * back[t + 1])
+            back[t] /= back[t].sum()
+            pair = ahead[t][:, None] * step * (emit[t + 1] * back[t + 1])
+            counts += pair / pair.sum()
+        both = ahead * back
+        wanted += (both[:, 1] / both.sum(axis=1)).tolist()
+    assert np.allclose(p, wanted) and np.allclose(expected, [counts[0, 1], counts[1, 0], counts[1, 1]])
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(1)
     plain = [f"word{k}" for k in range(300)]
