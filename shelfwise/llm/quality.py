@@ -65,7 +65,7 @@ def line_fails(line: Column) -> Column:
     It fails when it is short and ends without punctuation, when symbols or menu bars stand at many of its words, when
     most words shout with exclamation marks, or when it is short and holds a boilerplate phrase.
     """
-    words = F.length(F.regexp_replace(line, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w"))
+    words = F.length(F.regexp_replace(F.btrim(line, F.lit(SPACES)), r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w"))
     marks = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     shouts = F.length(line) - F.length(F.translate(line, "!", ""))
     unfinished = ~F.substring(F.rtrim(line), -1, 1).isin(*".!?…:;,\"'”’»)]。！？")

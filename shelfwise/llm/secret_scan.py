@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import finished_tables, stored, work_dir
 
 # Kind, pattern, group whose length counts, least length.  The order breaks ties between spans of equal start.
 RULES = [
@@ -53,21 +54,42 @@ def merged(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def with_blob(docs: DataFrame) -> DataFrame:
-    """Add ``content_blob``, the SHA-256 of the text; a null text counts as empty."""
-    return docs.withColumn("content_blob", F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+def content_blob(text: str = "text") -> Column:
+    """The SHA-256 of a text; a null text counts as empty."""
+    return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
 
 
-def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """New ledger rows: one for each distinct text that ``ledger`` lacks under the present rules.
+class Ledger:
+    """What has been scanned, kept as tables in one folder and only ever added to.
 
-    ``docs`` may hold any number of versions of each document.  The result also lists content without findings,
-    so that it is never scanned again.
+    Each scan adds a table; one that did not end is left out and its content scanned again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or work_dir(spark, "secret-ledger")
+
+    def rows(self) -> DataFrame:
+        """Content scanned under the present rules; content that two scans met at once is listed once."""
+        parts = [f"{self.folder}/{name}" for name in finished_tables(self.spark, self.folder)]
+        known = self.spark.read.schema(LEDGER).parquet(*parts) if parts else self.spark.createDataFrame([], LEDGER)
+        return known.where(F.col("rules") == RULES_VERSION).dropDuplicates(["blob"])
+
+    def add(self, docs: DataFrame) -> DataFrame:
+        """Scan what is new in ``docs``, which may hold any number of versions of each document; return :meth:`rows`."""
+        blobs = stored(docs.select(content_blob().alias("blob")).distinct(), "text-blobs")
+        unseen = blobs.join(self.rows(), "blob", "left_anti")
+        if not unseen.isEmpty():
+            scan_texts(docs.select(content_blob().alias("blob"), F.col("text").cast("string").alias("text")).join(
+                unseen, "blob", "left_semi")).write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
+        return self.rows()
+
+
+def scan_texts(blobs: DataFrame) -> DataFrame:
+    """Ledger rows for the ``text`` of each distinct ``blob``.
+
+    Content without findings is listed, too, so that it is never scanned again.
     """
-    blobs = with_blob(docs).select(F.col("content_blob").alias("blob"), F.col("text").cast("string").alias("text"))
-    if ledger is not None:
-        seen = ledger.where(F.col("rules") == RULES_VERSION).select("blob")
-        blobs = blobs.join(seen, "blob", "left_anti")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
@@ -86,29 +108,25 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     return blobs.dropDuplicates(["blob"]).mapInArrow(work, LEDGER)
 
 
-def findings(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def findings(docs: DataFrame, ledger: Ledger | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end) of every row of ``docs``; texts without secrets have none.
 
-    Null texts count as empty, repeated rows stay, other columns are ignored and an empty table gives an empty result.
+    Only content that ``ledger`` (default: the one in the session's work folder) lacks is scanned.  Null texts count as empty,
+    repeated rows stay, other columns are ignored and an empty table gives an empty result.
     """
-    known = stored(scan_unseen(docs, ledger), "secret-ledger")
-    if ledger is not None:
-        known = known.unionByName(ledger.where(F.col("rules") == RULES_VERSION))
-    known = known.where(F.size("spans") > 0).select(F.col("blob").alias("content_blob"), "spans")
-    held = with_blob(docs).select("doc_id", "content_blob")
-    return held.join(known, "content_blob", "left").select(
+    known = (ledger or Ledger(docs.sparkSession)).add(docs).where(F.size("spans") > 0).select("blob", "spans")
+    held = docs.select("doc_id", content_blob().alias("blob"))
+    return held.join(known, "blob", "left").select(
         "doc_id", F.coalesce("spans", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")).alias("spans"))
 
 
-def redact(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """``docs`` with each secret replaced by a mask; every row and column stays, null texts stay null."""
-    known = stored(scan_unseen(docs, ledger), "secret-ledger")
-    if ledger is not None:
-        known = known.unionByName(ledger.where(F.col("rules") == RULES_VERSION))
-    known = known.where(F.size("covered") > 0).select(F.col("blob").alias("content_blob"), "covered")
-    clean = F.expr(f"""array_join(transform(sequence(0, size(covered)), k -> substring(text,
+def redact(docs: DataFrame, ledger: Ledger | None = None) -> DataFrame:
+    """``docs`` with each secret replaced by a mask; every row and column stays, whatever its name, and null texts stay null."""
+    known = (ledger or Ledger(docs.sparkSession)).add(docs).where(F.size("covered") > 0).select("blob", "covered")
+    clean = F.expr(f"""array_join(transform(sequence(0, size(covered)), k -> substring(row.text,
         if(k = 0, 0, get(covered, k - 1).end) + 1,
-        coalesce(get(covered, k).start, length(text)) - if(k = 0, 0, get(covered, k - 1).end))), '{MASK}')""")
-    joined = with_blob(docs).join(known, "content_blob", "left")
-    return joined.withColumn("text", F.when(F.col("covered").isNull(), F.col("text")).otherwise(clean)).select(
-        *[F.col(c) for c in docs.columns])
+        coalesce(get(covered, k).start, length(row.text)) - if(k = 0, 0, get(covered, k - 1).end))), '{MASK}')""")
+    held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), content_blob().alias("blob"))
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(clean)
+    return held.join(known, "blob", "left").select(
+        *[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -46,10 +46,14 @@ def patterns_for(place: Column, depth: int) -> Column:
     return F.concat(domains, below)
 
 
+ADDED = ("matched_pattern", "matched_action", "allowed")
+
+
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Every capture with the entry that decided on it: adds ``matched_pattern``, ``matched_action`` and ``allowed``.
 
-    ``captures`` has ``url`` and ``fetched_at`` and may have other columns, which are kept.  The longest pattern in
+    ``captures`` has ``url`` and ``fetched_at`` and may have other columns, which are kept unless they have a name of those added.
+    Repeated rows stay and an empty table gives an empty result.  The longest pattern in
     force at the fetch decides; without one, or with a null URL or time, a capture is allowed and the match is null.
     Each pattern has one entry in force at a time, so a capture meets at most one row for each pattern that covers it.
     """
@@ -63,5 +67,5 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         F.max(F.struct(F.length("pattern").alias("n"), "pattern", "action")).alias("best"))
     same = (captures["url"] == best["asked_url"]) & (captures["fetched_at"] == best["asked_at"])
     return captures.join(best, same, "left").select(
-        *[captures[c] for c in captures.columns], F.col("best.pattern").alias("matched_pattern"),
+        *[captures[c] for c in captures.columns if c not in ADDED], F.col("best.pattern").alias("matched_pattern"),
         F.col("best.action").alias("matched_action"), F.coalesce(F.col("best.action") != "block", F.lit(True)).alias("allowed"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfwise.llm import mixing, quality, secret_scan, sharding, simhash
 
@@ -79,20 +81,81 @@ def test_line_cleaning(docs, none):
     assert quality.judge(none).count() == 0
 
 
-def test_secrets(docs, none):
-    rows = {r.doc_id: r.spans for r in secret_scan.findings(docs).collect()}
+def test_indented_menus_are_page_furniture(spark):
+    text = PROSE + "    Home\n\t\tAbout us\n" + PROSE
+    row = quality.judge(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.clean_text == PROSE + PROSE
+
+
+def brute_secrets(text):
+    """Base spans by plain scanning, without the operator's patterns."""
+    text, found = text or "", []
+    value = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-")
+    at = 0
+    while at < len(text):
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:at + len(n)].lower() == n), None)
+        end = at + len(name or "")
+        if name:
+            end += text[end:end + 1] in ('"', "'") and len(text) > end
+            while text[end:end + 1] == " ":
+                end += 1
+            if text[end:end + 1] in (":", "=") and end < len(text):
+                end += 1
+                while text[end:end + 1] == " ":
+                    end += 1
+                end += text[end:end + 1] in ('"', "'") and len(text) > end
+                start = end
+                while text[end:end + 1] in value and end < len(text):
+                    end += 1
+                if end > start:
+                    found += [(at, 0, end, "assign")] if end - start >= 12 else []
+                    at = end
+                    continue
+        at += 1
+    for order, kind, lead, letters, least in ((1, "access", "AKIA", set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 18), (2, "hex", "", set("0123456789abcdef"), 16)):
+        at = 0
+        while at < len(text):
+            end = at + len(lead)
+            while text.startswith(lead, at) and text[end:end + 1] in letters and end < len(text):
+                end += 1
+            if end - at >= least:
+                found.append((at, order, end, kind))
+            at = end if text.startswith(lead, at) and end > at + len(lead) else at + 1
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_secrets(spark, docs, none, tmp_path):
+    # Made-up credentials, some too short to count.
+    parts = ["password = hunter2hunter2", "Token:'abc'", "api_key=\"ABCDEFGH12345\"", "AKIAABCDEFGHIJ1234", "AKIA12", "deadbeefdeadbeef00", "é漢",
+             "secret : aaaaaaaaaaaaaaaaaaaaaa", "word", "passwd=", "APIKEY=xxxxxxxxxxxxxxxx", "0123456789abcde", " ", "\n"]
+    rng = random.Random(1)
+    texts = [None, "", *("".join(rng.choices(parts, k=8)) for _ in range(200))]
+    mixed = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ledger = secret_scan.Ledger(spark, str(tmp_path / "ledger"))
+    for r in secret_scan.findings(mixed, ledger).collect():
+        assert [tuple(s) for s in r.spans if s.kind in secret_scan.BASE_KINDS] == brute_secrets(texts[r.doc_id])
+    rows = {r.doc_id: r.spans for r in secret_scan.findings(docs, ledger).collect()}
     assert [tuple(s) for s in rows[9]] == [("assign", 0, 25), ("hex", 30, 46)]
     assert not any(spans for k, spans in rows.items() if k != 9)
-    text = secret_scan.redact(docs).where("doc_id = 9").first().text
-    assert text == "[SECRET] and [SECRET]"
-    assert secret_scan.redact(docs).count() == docs.count() and secret_scan.findings(none).count() == 0
-
-
-def test_only_unseen_texts_are_scanned(docs):
-    ledger = secret_scan.scan_unseen(docs.where("doc_id < 9")).cache()
-    new = secret_scan.scan_unseen(docs, ledger)
-    assert ledger.count() == 7 and new.count() == 5  # null and empty are one text, and so are the two copies
+    clashing = docs.withColumns({c: F.lit("mine") for c in ("covered", "blob", "row", "content_blob")})
+    masked = secret_scan.redact(clashing, ledger)
+    assert masked.where("doc_id = 9").select("text", "covered", "blob", "row").first() == ("[SECRET] and [SECRET]", "mine", "mine", "mine")
+    assert masked.columns == clashing.columns and masked.where("doc_id = 0").first().text is None
+    assert masked.count() == docs.count() and secret_scan.findings(none, ledger).count() == 0
+
+
+def test_only_unseen_texts_are_scanned(spark, docs, tmp_path, monkeypatch):
+    ledger = secret_scan.Ledger(spark, str(tmp_path))
+    parts = lambda: sorted(spark.read.parquet(str(p)).count() for p in tmp_path.iterdir())
+    ledger.add(docs.where("doc_id < 9"))
+    assert parts() == [7]  # null and empty are one text, and so are the two copies
     assert {r.doc_id: len(r.spans) for r in secret_scan.findings(docs, ledger).collect()}[9] == 2
+    assert parts() == [5, 7]
+    secret_scan.findings(docs, secret_scan.Ledger(spark, str(tmp_path)))
+    assert parts() == [5, 7]
+    monkeypatch.setattr(secret_scan, "RULES_VERSION", "newer")
+    secret_scan.findings(docs, ledger)
+    assert parts() == [5, 7, 12]
 
 
 def test_mix_meets_targets(spark, docs, none):

@@ -33,7 +33,11 @@ def test_lists_apply_as_of_the_fetch(spark):
     captures = spark.createDataFrame(
         [("http://www.bad.org/x", 0), ("http://a.bad.org/x", 1), ("http://bad.org/ok/1", 3), ("http://bad.org/x", 5), (None, 3), ("http://bad.org/x", 4), ("http://bad.org/x", 4)],
         "url string, fetched_at int")
+    captures = captures.withColumn("allowed", F.lit("mine"))
     out = url_lists.judge_captures(captures, changes)
+    assert out.columns == ["url", "fetched_at", "matched_pattern", "matched_action", "allowed"]
+    assert url_lists.judge_captures(captures.limit(0), changes).count() == 0
+    assert url_lists.judge_captures(captures, changes.limit(0)).where("allowed").count() == captures.count()
     assert sorted((r.fetched_at, r.allowed) for r in out.collect()) == [
         (0, True), (1, False), (3, True), (3, True), (4, False), (4, False), (5, True)]
 
