@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -41,15 +41,20 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        work, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), text_hash(), F.col("text").cast("string")).mapInArrow(
+        work, "doc_id long, text_hash long, bits long")
+
+
+def text_hash() -> Column:
+    """Tells texts of one document apart."""
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def covering_positions(agreeing: int, key_bytes: int) -> list[tuple[int, ...]]:
@@ -127,25 +132,41 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, key_bytes: int =
     return cells.select("members").mapInArrow(work, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3, key_bytes: int = 4) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable through fingerprints that differ in at most
-    ``max_distance`` bits.  Null and empty texts have fingerprint zero and are linked like any other.  Columns other
-    than ``doc_id`` and ``text`` are ignored; repeated rows stay; an empty table gives an empty result.  Rows with a
-    null ``doc_id`` take part only through rows with an equal fingerprint.
-    """
+def grouped(docs: DataFrame, shingle: int = 3, max_distance: int = 3, key_bytes: int = 4) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``bits`` and ``component_id`` of every row of ``docs``."""
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct.where("id is not null"), max_distance, key_bytes))
     named = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "bits", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, "bits").select("doc_id", "text_hash", "bits", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, **options: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable through fingerprints that differ in at most ``max_distance`` (3) bits;
+    shingles have ``shingle`` (3) words.  Null and empty texts have fingerprint zero and are linked like any other.  Columns
+    other than ``doc_id`` and ``text`` are ignored; repeated rows stay; an empty table gives an empty result.  Rows with a
+    null ``doc_id`` take part only through rows with an equal fingerprint.
+    """
+    return grouped(docs, **options).select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, **options: int) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group; columns are kept."""
-    dropped = near_duplicate_groups(docs, **options).where("doc_id != component_id").select(
-        F.col("doc_id").alias("dropped_doc_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_doc_id"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, that of the smallest ``doc_id``; columns are kept.
+
+    Texts that share an id are judged apart, so an id keeps each of its texts that resembles no document with a smaller id.
+    Of rows equal in id and text one stays.
+    """
+    rows = stored(grouped(docs, **options).groupBy("doc_id", "text_hash").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")), "group-members")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash"))
+        return docs.join(keys, docs["doc_id"].cast("long").eqNullSafe(keys["key_id"]) & (text_hash() == keys["key_hash"]), how)
+
+    repeated = rows.where(first & (F.col("n") > 1))
+    once = among(rows.where(~first | (F.col("n") > 1)), "left_anti")
+    return once.unionByName(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
