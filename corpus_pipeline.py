@@ -2,6 +2,9 @@
 
 Toxic documents and near duplicates are dropped, secrets are masked, sources are mixed to target weights, and the texts
 are encoded in pieces.  Each stage is written to the shared work folder before the next one reads it.
+
+In every stage a null text counts as an empty one, a null source is a source of its own, columns beside those of documents
+are passed on up to the last stage, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,17 +18,17 @@ from shelfwise.sources.tables import scan_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold, judged by a model trained on the folder's labels."""
+    """Documents below the toxicity threshold, judged by a model trained on the folder's labels; repeated rows stay."""
     return toxicity.without_toxic(docs, scan_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group; of repeated rows one stays."""
     return simhash.one_per_group(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets masked and their lengths counted anew."""
+    """All documents, with secrets masked and their lengths counted anew; null texts stay null."""
     masked = secret_scan.redact(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
