@@ -18,7 +18,7 @@ from . import schemas
 from .functions import columns as C
 from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
-from .plans import catalog, changes, market, prices, reconcile
+from .plans import catalog, changes, deals, market, price_series, prices, reconcile
 from .rules import brand, titles
 from .session import data_files, fingerprint, finished_tables, path_exists, work_dir, written_once
 from .sources import export, pages
@@ -311,6 +311,22 @@ def unmatched_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmatched_rule_coverage(quality.plausible_snapshots(_raw(spark, root), _enricher(spark, root)))
 
 
+def price_series_repair(spark: SparkSession, root: str) -> DataFrame:
+    return price_series.price_series_repair(_raw(spark, root))
+
+
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    crawls = raw.select("scraped_at").where("scraped_at is not null").distinct()
+    return price_series.market_price_index(price_series.price_series_repair(raw), crawls)
+
+
+def listing_survival(spark: SparkSession, root: str) -> DataFrame:
+    store = replayed_catalog(spark, root)
+    runs = [r["run_at"] for r in store.committed()] or [None]
+    return price_series.listing_survival(store.versions(), *[F.lit(t).cast("timestamp") for t in (runs[0], runs[-1])])
+
+
 def multi_active_keys(spark: SparkSession, root: str) -> DataFrame:
     return catalog.multi_active_keys(replayed_catalog(spark, root).versions())
 
@@ -563,6 +579,14 @@ def top_combinations(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_combinations(enriched_view(spark, root, ["processor_category", "gpu_category"]))
 
 
+def cheaper_equivalents(spark: SparkSession, root: str) -> DataFrame:
+    return deals.cheaper_equivalents(enriched_view(spark, root, deals.HARDWARE_COLUMNS))
+
+
+def price_performance_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return deals.price_performance_ranking(enriched_view(spark, root, deals.HARDWARE_COLUMNS))
+
+
 def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_price_quartiles(enriched_view(spark, root, []))
 
