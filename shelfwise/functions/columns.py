@@ -132,8 +132,8 @@ def phrase_pattern(c: Column | str) -> Column:
     return F.concat(F.lit(r"\b"), F.array_join(words, r"\s+"), F.lit(r"\b"))
 
 
-def log_price(c: Column | str) -> Column:
-    """Price of a change payload: 'old' of a nested price_raw, else the flat value, else 0.
+def log_price(c: Column | str, member: str = "old") -> Column:
+    """Price of a change payload: ``member`` ('old' or 'new') of a nested price_raw, else the flat value, else 0.
 
     The payload is parsed as strict JSON (single quotes are not JSON).  Numbers
     are cut toward zero; strings lose ',', '.', 'Rp' and whitespace and are read
@@ -142,7 +142,7 @@ def log_price(c: Column | str) -> Column:
     parsed = F.try_parse_json(_col(c))
     top = F.try_variant_get(parsed, "$.price_raw", "variant")
     top_is_object = F.coalesce(F.schema_of_variant(top).startswith("OBJECT"), F.lit(False))
-    value = F.when(top_is_object, F.try_variant_get(top, "$.old", "variant")).otherwise(top)
+    value = F.when(top_is_object, F.try_variant_get(top, f"$.{member}", "variant")).otherwise(top)
     kind = F.schema_of_variant(value)
     as_number = F.try_variant_get(value, "$", "decimal(38,18)").try_cast("bigint")
     text = F.regexp_replace(F.try_variant_get(value, "$", "string"), r"[,.]|Rp|" + WHITESPACE_CLASS, "")

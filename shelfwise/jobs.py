@@ -579,6 +579,12 @@ def top_combinations(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_combinations(enriched_view(spark, root, ["processor_category", "gpu_category"]))
 
 
+def price_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    store = replayed_catalog(spark, root)
+    first_run = next((r["run_at"] for r in store.committed()), None)
+    return price_series.price_history_backfill(store.versions(), _changes(spark, root), F.lit(first_run).cast("timestamp"))
+
+
 def cheaper_equivalents(spark: SparkSession, root: str) -> DataFrame:
     return deals.cheaper_equivalents(enriched_view(spark, root, deals.HARDWARE_COLUMNS))
 

@@ -54,3 +54,18 @@ def test_survival_counts_products_not_yet_gone(spark):
     # The gap in b's life counts as life; d was watched for two days, so it is at risk there and not later.
     assert sorted(map(tuple, found)) == [("Acer", 2, 3, 1, pytest.approx(2 / 3)), ("Acer", 5, 2, 1, pytest.approx(1 / 3)),
                                          ("All", 2, 4, 1, 0.75), ("All", 5, 2, 1, 0.375)]
+
+
+def test_the_change_log_extends_price_histories_back(spark):
+    day = [dt.datetime(2025, 9, 1) + dt.timedelta(days=k) for k in range(11)]
+    log = [("a", "new", '{"price_raw": 10}', 1), ("a", "new", '{"price_raw": 10}', 1), ("a", "price_update", '{"price_raw": {"old": 10, "new": 12}}', 2),
+           ("a", "attribute_update", '{"price_raw": 99}', 3), ("a", "price_update", "unreadable", 3), ("a", "discontinued", None, 4),
+           ("a", "discontinued", None, 5), ("a", "new", '{"price_raw": 12}', 6), ("a", "price_update", '{"price_raw": 5}', 9),
+           ("b", "new", '{"price_raw": 7}', 2), ("b", "price_update", '{"price_raw": 8}', 2), ("b", "discontinued", None, 3),
+           (None, "new", '{"price_raw": 7}', 2), ("c", "new", '{"price_raw": 7}', None), ("d", "discontinued", None, 1)]
+    changes = spark.createDataFrame([(i, k, kind, text, None if at is None else day[at]) for i, (k, kind, text, at) in enumerate(log)],
+                                    "id long, product_hash string, change_type string, details_json string, changed_at timestamp")
+    versions = spark.createDataFrame([("a", day[8], None, 6)], "product_hash string, valid_from timestamp, valid_to timestamp, price_raw long")
+    found = {tuple(r) for r in price_series.price_history_backfill(versions, changes, F.lit(day[8])).collect()}
+    assert found == {("a", day[1], day[2], 10, "log"), ("a", day[2], day[4], 12, "log"), ("a", day[6], day[8], 12, "log"),
+                     ("b", day[2], day[3], 8, "log"), ("a", day[8], None, 6, "crawl")}
