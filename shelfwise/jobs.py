@@ -18,7 +18,7 @@ from . import schemas
 from .functions import columns as C
 from .operators import dedup, enrich, quality, reports
 from .operators.enrich import enrich_brand
-from .plans import catalog, changes, deals, market, price_series, prices, reconcile
+from .plans import catalog, changes, deals, makers, market, price_series, prices, reconcile
 from .rules import brand, titles
 from .session import data_files, fingerprint, finished_tables, path_exists, work_dir, written_once
 from .sources import export, pages
@@ -593,6 +593,10 @@ def price_performance_ranking(spark: SparkSession, root: str) -> DataFrame:
     return deals.price_performance_ranking(enriched_view(spark, root, deals.HARDWARE_COLUMNS))
 
 
+def brand_inference(spark: SparkSession, root: str) -> DataFrame:
+    return makers.brand_inference(enriched_view(spark, root, []))
+
+
 def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_price_quartiles(enriched_view(spark, root, []))
 
@@ -612,3 +616,11 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     from .streaming.pages import run_page_stream
     base = work_dir(spark, "stream-pages", table_tag(spark, root, "listing_pages"))
     return run_page_stream(spark, table_path(root, "listing_pages"), base)
+
+
+def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts go on when pages are added; new observations change the lowest prices, so alerts then start over."""
+    from .streaming.alerts import lowest_prices, run_price_alerts
+    base = work_dir(spark, "price-alerts", fingerprint(table_tag(spark, root, "listing_pages"), input_tag(spark, root, "products_raw")))
+    lowest = written_once(spark, f"{base}/lowest", "prices", lambda: lowest_prices(replayed_catalog(spark, root).versions()))
+    return run_price_alerts(spark, table_path(root, "listing_pages"), spark.read.parquet(lowest), base)
