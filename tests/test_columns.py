@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
@@ -18,6 +21,27 @@ def test_product_hash_normalisation(spark):
     assert _one(spark, [None], C.product_hash) == _one(spark, [""], C.product_hash)
 
 
+def test_normalised_title_keeps_letters_digits_and_single_spaces(spark):
+    text = "".join(map(chr, [*range(32, 0x250), 0x2019, 0x3042, 0xFFFD, 0x1F4BB]))
+    kept = re.sub(r"[^0-9a-z ]", "", re.sub(r"[\x85\xa0 ]+", " ", text.lower())).strip(" ")
+    assert _one(spark, [text], C.normalized_title) == [kept]
+
+
+def test_keys_cost_little_more_than_cleaning_a_title(spark):
+    title = F.concat(F.lit("Acer Swift 3 (Core i5-1235U, 8GB/512GB) - " * 8), F.col("id").cast("string"))
+    titles = spark.range(0, 60_000, numPartitions=4).select(title.alias("v"))
+
+    def seconds(expr):
+        took = []
+        for _ in range(4):
+            start = time.perf_counter()
+            titles.select(expr("v")).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(C.normalized_title) < 4 * seconds(C.clean_text)
+
+
 def test_coerce_price(spark):
     values = ["12.7", "abc", None, " 9499000 ", "9499000.0", "9.5", "Rp 9.499.000", "-", ""]
     assert _one(spark, values, C.coerce_price) == [12, 0, 0, 9499000, 9499000, 9, 0, 0, 0]

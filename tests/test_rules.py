@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators.enrich import enrich_brand, enrich_listings
 
 # Titles with their true parts, read off by hand: processor, graphics, RAM, storage, display and series.
@@ -78,3 +80,11 @@ def test_dictionary_lookup_equals_direct_enrichment(spark):
     direct = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_listings(df).collect()}
     looked_up = {r["id"]: tuple(r[c] for c in COLUMNS) for r in enrich_from_dictionary(df, partial).collect()}
     assert looked_up == direct
+
+
+def test_lookup_in_a_dictionary_computes_the_rows_once(spark):
+    from shelfwise.operators.enrich import enrich_from_dictionary, title_dictionary
+    known = title_dictionary(spark.createDataFrame([("Acer Swift 3 8GB",)], "product_name string"))
+    rows = spark.range(3).select("id", F.concat(F.lit("Asus Vivobook "), "id").alias("product_name"))
+    plan = enrich_from_dictionary(rows, known)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
