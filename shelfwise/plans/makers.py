@@ -34,23 +34,25 @@ def brand_inference(view: DataFrame, brands: Sequence[str] = BRANDS, min_lift: f
     once, and none of them is evidence for its own guess.  A title that is empty but for brand names gives 'Other'.
     """
     titles = view.select("product_hash", "product_name", "brand", wording(F.col("product_name"), brands).alias("wording"))
-    makers = F.array(*[F.max((F.col("brand") == b).cast("bigint")) for b in brands])
-    wordings = titles.groupBy("wording").agg(makers.alias("own"))
+    makers = F.array(*[F.max((F.col("brand") == b).cast("tinyint")) for b in brands])
+    # A short key stands for the wording: it is carried along with every word of it.
+    titles = titles.withColumn("wording_key", F.unhex(F.md5(F.array_join("wording", " "))))
+    wordings = titles.groupBy("wording_key").agg(F.any_value("wording").alias("wording"), makers.alias("own"))
     counts = F.array(*[F.sum(F.col("own")[i]) for i in range(len(brands))])
-    used = wordings.select("wording", "own", F.explode("wording").alias("word"))
+    used = wordings.select("wording_key", "own", F.explode("wording").alias("word"))
     # A word of one wording only is no evidence for any other.
     known = used.groupBy("word").agg(counts.alias("held"), F.count(F.lit(1)).alias("wordings")).where("wordings > 1").drop("wordings")
     usual = wordings.agg(counts.alias("held")).scalar()
 
     others = used.join(known, "word").withColumn("usual", usual).select(
-        "wording", *[F.zip_with(c, "own", lambda n, own: n - own).alias(c) for c in ("held", "usual")])
+        "wording_key", *[F.zip_with(c, "own", lambda n, own: n - own).alias(c) for c in ("held", "usual")])
     most = others.withColumn("maker", F.array_position("held", F.array_max("held")).cast("int"))
-    odds = most.select("wording", "maker", _odds(F.element_at("held", F.col("maker")), _sum(F.col("held"))).alias("odds"),
+    odds = most.select("wording_key", "maker", _odds(F.element_at("held", F.col("maker")), _sum(F.col("held"))).alias("odds"),
                        _odds(F.element_at("usual", F.col("maker")), _sum(F.col("usual"))).alias("usual_odds"))
     # Whole numbers add up to the same sum in any order.
-    votes = odds.where((F.col("odds") > 1) & (F.col("odds") >= min_lift * F.col("usual_odds"))).groupBy("wording", "maker").agg(
+    votes = odds.where((F.col("odds") > 1) & (F.col("odds") >= min_lift * F.col("usual_odds"))).groupBy("wording_key", "maker").agg(
         F.sum(F.round(F.ln("odds") * 1_000_000).cast("bigint")).alias("votes"))
-    named = votes.select("wording", "votes", F.element_at(F.array(*[F.lit(b) for b in brands]), F.col("maker")).alias("guess"))
-    guesses = named.groupBy("wording").agg(F.max(F.struct("votes", "guess")).alias("best")).select("wording", "best.guess")
-    return titles.join(guesses, "wording", "left").select(
+    named = votes.select("wording_key", "votes", F.element_at(F.array(*[F.lit(b) for b in brands]), F.col("maker")).alias("guess"))
+    guesses = named.groupBy("wording_key").agg(F.max(F.struct("votes", "guess")).alias("best")).select("wording_key", "best.guess")
+    return titles.join(guesses, "wording_key", "left").select(
         "product_hash", "product_name", "brand", F.coalesce("guess", F.lit(OTHER)).alias("guessed_brand"))
