@@ -51,6 +51,41 @@ def test_vanish_and_return_and_restart(spark, tmp_path):
     assert kinds.count("discontinued") == 2 and kinds.count("new") == 3
 
 
+def test_crawls_merged_in_one_pass_give_what_merging_one_by_one_gives(spark, tmp_path):
+    t = [dt.datetime(2025, 9, d, 1) for d in (1, 7, 13, 19, 25)]
+    seen = {"Dell Vostro 3430": [8, 8, 8, 9, 9], "HP 14s": [5, None, 5, 5, None], "Acer Swift 3": [None, 7, None, None, 7],
+            "Asus Vivobook 14": [6, 6, 6, 6, 6], "MSI Modern 14": [4, 3, 4, None, None]}
+    rows = [(10 * i + j, name.upper() if j == 2 else name, price and price * 1_000_000, t[j])
+            for i, (name, prices) in enumerate(seen.items()) for j, price in enumerate(prices) if price]
+    rows += [(90, " ", 1, t[2]), (91, "HP 14s ", 5_000_000, t[3])]
+    at_once, one_by_one = (catalog.CatalogStore(spark, str(tmp_path / name)) for name in ("once", "single"))
+    raw = _raw(spark, rows)
+    results = catalog.replay_history(spark, raw, at_once)
+    for n in range(1, 6):
+        catalog.replay_history(spark, raw, one_by_one, crawls=t[:n])
+    for table in ("versions", "history", "active", "changes", "ledger"):
+        a, b = ([sorted(map(str, getattr(store, table)().collect()))] for store in (at_once, one_by_one))
+        assert a == b, table
+    assert len(results) == 5 and len({r["changes"].rpartition("/")[0] for r in at_once.committed()}) == 1
+    merged = catalog.classify(one_by_one.active(one_by_one.committed()[:3]), catalog.open_versions(
+        catalog.snapshot_rows(spark, one_by_one.committed()[3]["snapshot"]), catalog.ts("2025-09-19T01:00:00Z")))
+    fourth = {(r.product_hash, r.change_type, r.details_json) for r in at_once.changes().where("run_id = 4").collect()}
+    assert fourth == {(r.product_hash, r.change_class, r.details_json) for r in merged.where("change_class <> 'unchanged'").collect()}
+
+
+def test_a_run_without_changes_and_a_withdrawal_that_reuses_snapshots(spark, tmp_path):
+    t = [dt.datetime(2025, 9, d, 1) for d in (1, 7, 13)]
+    raw = _raw(spark, [(i, "HP 14s", price, at) for i, (price, at) in enumerate(zip((5, 5, 6), t))])
+    store, repaired = (catalog.CatalogStore(spark, str(tmp_path / name)) for name in ("all", "repaired"))
+    results = catalog.replay_history(spark, raw, store)
+    assert [r.counters["unchanged"] for r in results] == [0, 1, 0] and store.history().count() == 1
+    repaired.continue_from(store)
+    repaired.withdraw("2025-09-01T01:00:00Z")
+    catalog.replay_history(spark, raw, repaired)
+    assert [(v.valid_from, v.valid_to) for v in repaired.versions().orderBy("valid_from").collect()] == [(t[1], t[2]), (t[2], None)]
+    assert not (tmp_path / "repaired" / "snapshots").exists()
+
+
 def test_refresh_refuses_an_empty_snapshot_and_missing_columns(spark, tmp_path):
     store = catalog.CatalogStore(spark, str(tmp_path / "cat"))
     with pytest.raises(ValueError):
