@@ -51,6 +51,14 @@ def test_vanish_and_return_and_restart(spark, tmp_path):
     assert kinds.count("discontinued") == 2 and kinds.count("new") == 3
 
 
+def test_listings_that_stay_as_they_were_are_dropped_before_open_versions_are_looked_up(spark):
+    none = catalog.empty_versions(spark)
+    found = catalog.successive_changes(none, none.withColumn("step", F.lit(1)), 3)
+    steps = [line.strip(" +-:").split(" ")[0] for line in found._jdf.queryExecution().analyzed().toString().splitlines()]
+    lookup, comparison = (i for i, step in enumerate(steps) if step == "Window")
+    assert "Filter" in steps[lookup:comparison]
+
+
 def test_crawls_merged_in_one_pass_give_what_merging_one_by_one_gives(spark, tmp_path):
     t = [dt.datetime(2025, 9, d, 1) for d in (1, 7, 13, 19, 25)]
     seen = {"Dell Vostro 3430": [8, 8, 8, 9, 9], "HP 14s": [5, None, 5, 5, None], "Acer Swift 3": [None, 7, None, None, 7],
