@@ -16,6 +16,8 @@ from ..operators.stats import ranked_quantiles
 from .market import plausible_price
 
 DAY = 86_400_000_000  # microseconds
+# Runs of anything but lower-case ASCII letters and digits; ranges, as Java matches a negated class far slower.
+NOT_CORE = r"[\x00-/:-`{-\x{10FFFF}]+"
 
 
 def valid_at(at: Column) -> Column:
@@ -82,7 +84,7 @@ def retitled_products(versions: DataFrame) -> DataFrame:
     The key that vanished last before the new one appeared, and is still away then, is its predecessor.  Absences are
     first reduced to one key for each pair of times, so titles that share their letters never meet key by key.
     """
-    rows = versions.withColumn("core", F.regexp_replace(F.lower("product_name"), "[^a-z0-9]", "")).where("core != ''")
+    rows = versions.withColumn("core", F.regexp_replace(F.lower("product_name"), NOT_CORE, "")).where("core != ''")
     following = F.lead("valid_from").over(Window.partitionBy("product_hash").orderBy("valid_from"))
     away = rows.withColumn("back_at", following).where("valid_to is not null and (back_at is null or back_at > valid_to)")
     away = away.groupBy("core", F.col("valid_to").alias("gone_at"), "back_at").agg(

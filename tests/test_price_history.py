@@ -54,6 +54,11 @@ def test_retitled_products_follow_the_key_that_vanished_last(spark):
     assert found == {("a3", "a2", 6_000_000, 7_000_000), ("c2", "c0", 4_000_000, 3_000_000)}
 
 
+def test_retitled_products_ignore_all_but_ascii_letters_and_digits(spark):
+    table = versions(spark, ("a1", "Acer Swift 3", 5, 0, 1), ("a2", "{ACER}\u2013`Swift`\U0001f4bb\u00e9\x7f\t~3@", 6, 1, None), ("a3", "Acer Swift 4", 6, 1, None))
+    assert [(r.product_hash, r.old_product_hash) for r in prices.retitled_products(table).collect()] == [("a2", "a1")]
+
+
 def test_rule_coverage_and_series_prices_per_crawl(spark):
     raw = spark.createDataFrame([
         (1, "Acer Swift Go 14 i5-1335U 16GB", 10_000_000, DAYS[0]), (2, "Acer Swift Go 16 16GB", 12_000_000, DAYS[0]),
