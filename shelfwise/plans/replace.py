@@ -9,6 +9,8 @@ load with the ids of the following load; no run-by-run loop is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,26 +22,29 @@ CURRENT_COLUMNS = ["raw_id", "product_name", *ATTRIBUTE_COLUMNS, "price_raw", "p
                    "valid_from", "valid_to", "is_active"]
 
 
+def crawled_rows(raw: DataFrame) -> DataFrame:
+    """Rows that belong to a crawl and have a title."""
+    return raw.where(F.col("scraped_at").isNotNull() & ~C.is_blank("product_name"))
+
+
 def crawl_loads(raw: DataFrame) -> DataFrame:
     """One row per (crawl, raw_id) with a non-blank title; null prices become 0."""
-    rows = raw.where(F.col("scraped_at").isNotNull() & ~C.is_blank("product_name"))
-    return rows.dropDuplicates(["scraped_at", "raw_id"]).select(
+    return crawled_rows(raw).dropDuplicates(["scraped_at", "raw_id"]).select(
         "scraped_at", "raw_id", "product_name", F.coalesce("price_raw", F.lit(0)).cast("bigint").alias("price_raw"))
 
 
-def replace_and_archive(raw: DataFrame) -> DataFrame:
-    """The final current table (is_active 1) and every archived row (is_active 0), enriched."""
-    loads = enrich_listings(crawl_loads(raw)).withColumn("price_in_millions", C.price_in_millions("price_raw"))
+def replace_and_archive(raw: DataFrame, enrich: Callable[[DataFrame], DataFrame] = enrich_listings) -> DataFrame:
+    """The final current table (is_active 1) and every archived row (is_active 0), enriched.
+
+    Which rows stay is told from ids and crawl times alone, so only these rows are enriched, and once.
+    """
+    rows = crawled_rows(raw)
     # One row per crawl: ordering this small list in one partition is cheap.
-    crawls = loads.select("scraped_at").distinct()
+    crawls = rows.select("scraped_at").distinct()
     nxt = crawls.select("scraped_at", F.lead("scraped_at").over(Window.orderBy("scraped_at")).alias("next_load"))
-    staged = loads.join(nxt, "scraped_at")
-    next_ids = loads.select(F.col("scraped_at").alias("next_load"), "raw_id").distinct()
-    archived = (staged.where(F.col("next_load").isNotNull())
-                .join(next_ids, ["next_load", "raw_id"], "left_anti")
-                .select("*", F.col("scraped_at").alias("valid_from"), F.col("next_load").alias("valid_to"),
-                        F.lit(0).alias("is_active")))
-    current = (staged.where(F.col("next_load").isNull())
-               .select("*", F.col("scraped_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-                       F.lit(1).alias("is_active")))
-    return current.select(*CURRENT_COLUMNS).unionByName(archived.select(*CURRENT_COLUMNS))
+    next_ids = rows.select(F.col("scraped_at").alias("next_load"), "raw_id")
+    # The last load has no next one, so all of its rows stay.
+    kept = crawl_loads(raw).join(F.broadcast(nxt), "scraped_at").join(next_ids, ["next_load", "raw_id"], "left_anti")
+    return enrich(kept).select("*", C.price_in_millions("price_raw").alias("price_in_millions"), F.col("scraped_at").alias("valid_from"),
+                               F.col("next_load").alias("valid_to"), F.col("next_load").isNull().cast("int").alias("is_active")).select(
+        *CURRENT_COLUMNS)
